@@ -130,3 +130,224 @@ SELECT host, CAST(timestamp AS DATE) AS date, CAST(hour(timestamp) AS INTEGER) A
        count(*) FILTER (WHERE status IS NULL OR status < 200 OR status > 399) AS failures
 FROM typed WHERE user_agent IN (SELECT user_agent FROM monitor_agents) AND timestamp IS NOT NULL
 GROUP BY ALL"""
+
+IP_REQUESTS_PREVIEW_SQL_TEMPLATE = "WITH" + NOISE_FREE_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY timestamp NULLS FIRST, remote_ip NULLS FIRST,
+         host NULLS FIRST, path NULLS FIRST, params NULLS FIRST, method NULLS FIRST,
+         protocol NULLS FIRST, status NULLS FIRST, request_time NULLS FIRST,
+         bytes_sent NULLS FIRST, user_agent NULLS FIRST, email NULLS FIRST,
+         file_hour NULLS FIRST) AS INTEGER) AS rank, *
+FROM noise_free WHERE remote_ip = '{ip}'
+ORDER BY rank LIMIT 20"""
+
+IP_REQUESTS_PREVIEW_SQL = IP_REQUESTS_PREVIEW_SQL_TEMPLATE.replace(
+    "'{ip}'",
+    "(SELECT remote_ip FROM noise_free GROUP BY remote_ip ORDER BY count(*) DESC, remote_ip LIMIT 1)",
+)
+
+CLEAN_WITH_DATE_CTE = CLEAN_REQUESTS_CTE + """,
+cd AS (SELECT *, CAST(timestamp AS DATE) AS date FROM clean)"""
+
+USER_EMAIL_EXPR = "nullif(lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')), '')"
+
+NOT_FOUND_PATHS_PER_HOST_SQL = "WITH" + CLEAN_REQUESTS_CTE + """,
+p AS (SELECT host, path, count(*) AS count, count(DISTINCT remote_ip) AS clients
+      FROM clean WHERE status = 404 GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY count DESC, path ASC NULLS LAST)
+        AS rank FROM p)
+SELECT host, CAST(rank AS INTEGER) AS rank, path, count, clients FROM r WHERE rank <= 20"""
+
+SLOWEST_REQUESTS_PER_HOST_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+r AS (SELECT date, host, timestamp, remote_ip, path, request_time,
+        row_number() OVER (PARTITION BY date, host ORDER BY request_time DESC,
+          timestamp ASC NULLS FIRST, remote_ip ASC NULLS FIRST, path ASC NULLS FIRST) AS rank
+      FROM cd WHERE request_time IS NOT NULL)
+SELECT date, host, CAST(rank AS INTEGER) AS rank, timestamp, remote_ip, path, request_time
+FROM r WHERE rank <= 10"""
+
+LARGEST_RESPONSES_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+r AS (SELECT date, bytes_sent, timestamp, host, path, remote_ip,
+        row_number() OVER (PARTITION BY date ORDER BY bytes_sent DESC, timestamp ASC NULLS FIRST,
+          host ASC NULLS FIRST, path ASC NULLS FIRST, remote_ip ASC NULLS FIRST) AS rank
+      FROM cd WHERE bytes_sent IS NOT NULL)
+SELECT date, CAST(rank AS INTEGER) AS rank, bytes_sent, timestamp, host, path, remote_ip
+FROM r WHERE rank <= 10"""
+
+USER_AGENT_MIX_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+a AS (SELECT date, user_agent, count(*) AS requests FROM cd GROUP BY ALL)
+SELECT date, user_agent, requests, requests / sum(requests) OVER (PARTITION BY date) AS share
+FROM a"""
+
+PEAK_MINUTE_PER_HOST_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+m AS (SELECT date, host, date_trunc('minute', timestamp) AS minute, count(*) AS peak_count
+      FROM cd GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY date, host ORDER BY peak_count DESC, minute) AS rn
+      FROM m)
+SELECT date, host, minute, peak_count FROM r WHERE rn = 1"""
+
+HEAVY_HITTER_CLIENTS_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+c AS (SELECT date, remote_ip, count(*) AS est_count FROM cd GROUP BY ALL),
+t AS (SELECT date, count(*) AS day_total FROM cd GROUP BY ALL)
+SELECT c.date, c.remote_ip, c.est_count, t.day_total FROM c JOIN t USING (date)
+WHERE c.est_count >= 0.01 * t.day_total"""
+
+CLIENT_SESSIONS_SQL = "WITH" + CLEAN_REQUESTS_CTE + """,
+s AS (SELECT remote_ip, timestamp, host,
+        CASE WHEN lag(timestamp) OVER w IS NULL
+               OR epoch(timestamp) - epoch(lag(timestamp) OVER w) > 1800 THEN 1 ELSE 0 END AS st
+      FROM clean WINDOW w AS (PARTITION BY remote_ip ORDER BY timestamp)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY remote_ip ORDER BY timestamp, st DESC
+        ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+SELECT remote_ip, min(timestamp) AS session_start, max(timestamp) AS session_end,
+       count(*) AS requests, count(DISTINCT host) AS hosts
+FROM g GROUP BY remote_ip, sid"""
+
+CLIENT_FIRST_LAST_SEEN_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """
+SELECT remote_ip, min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(*) AS requests,
+       count(DISTINCT date) AS active_days
+FROM cd GROUP BY remote_ip"""
+
+NEW_CLIENTS_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+f AS (SELECT remote_ip, min(date) AS first FROM cd GROUP BY remote_ip)
+SELECT date, count(DISTINCT remote_ip) AS clients,
+       count(DISTINCT CASE WHEN date = first THEN remote_ip END) AS new_clients
+FROM cd JOIN f USING (remote_ip) GROUP BY date"""
+
+_DENSE_HOURS_CTE = CLEAN_REQUESTS_CTE + """,
+h AS (SELECT host, date_trunc('hour', timestamp) AS hour_start, count(*) AS count,
+             count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors
+      FROM clean GROUP BY ALL),
+hours AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR))
+            AS hour_start FROM h),
+dense AS (SELECT g.host, hours.hour_start, coalesce(h.count, 0) AS count,
+                 coalesce(h.errors, 0) AS errors
+          FROM (SELECT DISTINCT host FROM h) g CROSS JOIN hours
+          LEFT JOIN h ON h.host = g.host AND h.hour_start = hours.hour_start)"""
+
+HOURLY_COUNTS_DENSE_SQL = "WITH" + _DENSE_HOURS_CTE + """
+SELECT host, hour_start, count FROM dense"""
+
+ROLLING_24H_HOST_COUNTS_SQL = "WITH" + _DENSE_HOURS_CTE + """
+SELECT host, hour_start, count,
+       CAST(sum(count) OVER (PARTITION BY host ORDER BY hour_start
+         ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS BIGINT) AS last_24h
+FROM dense"""
+
+ERROR_SPIKE_HOURS_SQL = "WITH" + _DENSE_HOURS_CTE + """,
+b AS (SELECT host, hour_start, errors,
+        avg(errors) OVER (PARTITION BY host ORDER BY hour_start
+          ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS baseline
+      FROM dense)
+SELECT host, hour_start, errors, baseline FROM b
+WHERE errors >= 10 AND (baseline IS NULL OR errors > 3 * baseline)"""
+
+DAY_OVER_DAY_HOST_CHANGE_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+d AS (SELECT host, date, count(*) AS count FROM cd GROUP BY ALL),
+days AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE)
+           AS date FROM d),
+dense AS (SELECT g.host, days.date, coalesce(d.count, 0) AS count
+          FROM (SELECT DISTINCT host FROM d) g CROSS JOIN days
+          LEFT JOIN d ON d.host = g.host AND d.date = days.date)
+SELECT host, date, count, lag(count) OVER w AS prev_count, count - lag(count) OVER w AS change
+FROM dense WINDOW w AS (PARTITION BY host ORDER BY date)"""
+
+FAILED_LOGIN_BURSTS_SQL = "WITH" + TYPED_REQUESTS_CTE + """
+SELECT e.report_name, t.remote_ip,
+       date_trunc('hour', t.timestamp)
+         + to_minutes(CAST(minute(t.timestamp) // 10 * 10 AS BIGINT)) AS window_start,
+       count(*) AS failures
+FROM typed t JOIN audited_endpoints e ON t.host = e.host AND t.path = e.path
+WHERE t.status IN (401, 403) AND t.timestamp IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 5"""
+
+LOGIN_AUDIT_DAILY_SUMMARY_SQL = "WITH" + TYPED_REQUESTS_CTE + f"""
+SELECT e.report_name, CAST(t.timestamp AS DATE) AS date, count(*) AS requests,
+       count(DISTINCT t.remote_ip) AS clients,
+       count(DISTINCT {USER_EMAIL_EXPR.replace('email', 't.email')}) AS users,
+       count(*) FILTER (WHERE t.status IN (401, 403)) AS refused
+FROM typed t JOIN audited_endpoints e ON t.host = e.host AND t.path = e.path
+GROUP BY ALL"""
+
+USER_ACTIVITY_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + f""",
+u AS (SELECT *, {USER_EMAIL_EXPR} AS user_email FROM cd)
+SELECT user_email, date, count(*) AS requests, count(DISTINCT host) AS hosts,
+       count(DISTINCT remote_ip) AS clients
+FROM u WHERE user_email IS NOT NULL GROUP BY ALL"""
+
+
+def _octet_sql(i: int) -> str:
+    part = f"split_part(remote_ip, '.', {i})"
+    stripped = f"ltrim({part}, '0')"
+    return (f"CASE WHEN length({stripped}) <= 3 "
+            f"THEN coalesce(TRY_CAST(nullif({stripped}, '') AS INTEGER), 0) END")
+
+
+IPV4_SUBNET_DAILY_COUNTS_SQL = "WITH" + CLEAN_WITH_DATE_CTE + f""",
+o AS (SELECT *, {_octet_sql(1)} AS a, {_octet_sql(2)} AS b, {_octet_sql(3)} AS c,
+             {_octet_sql(4)} AS d
+      FROM cd WHERE regexp_full_match(remote_ip, '[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+'))
+SELECT a || '.' || b || '.' || c || '.0/24' AS subnet, date, count(*) AS requests,
+       count(DISTINCT remote_ip) AS clients
+FROM o WHERE a <= 255 AND b <= 255 AND c <= 255 AND d <= 255 GROUP BY ALL"""
+
+HOST_STATUS_DAILY_COUNTS_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """
+SELECT date, host, status, count(*) AS count FROM cd GROUP BY ALL"""
+
+HOST_ERROR_RATE_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """
+SELECT date, host, count(*) AS requests, count(status) AS with_status,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       CASE WHEN count(status) > 0
+            THEN (count(*) FILTER (WHERE status BETWEEN 500 AND 599)) / count(status) END
+         AS error_rate
+FROM cd GROUP BY ALL"""
+
+TOP_HOSTS_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+h AS (SELECT date, host, count(*) AS request_count FROM cd GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY request_count DESC, host) AS rank
+      FROM h)
+SELECT date, CAST(rank AS INTEGER) AS rank, host, request_count FROM r WHERE rank <= 10"""
+
+TOP_CLIENTS_PER_HOST_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+h AS (SELECT date, host, remote_ip, count(*) AS request_count FROM cd GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY date, host
+        ORDER BY request_count DESC, remote_ip) AS rank FROM h)
+SELECT date, host, CAST(rank AS INTEGER) AS rank, remote_ip, request_count FROM r
+WHERE rank <= 10"""
+
+TOP_PATHS_PER_HOST_SQL = "WITH" + CLEAN_REQUESTS_CTE + """,
+h AS (SELECT host, path, count(*) AS request_count FROM clean GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY host
+        ORDER BY request_count DESC, path ASC NULLS LAST) AS rank FROM h)
+SELECT host, CAST(rank AS INTEGER) AS rank, path, request_count FROM r WHERE rank <= 20"""
+
+CLIENT_DAILY_COUNTS_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """
+SELECT remote_ip, date, count(*) AS request_count, count(DISTINCT host) AS host_count,
+       CAST(sum(bytes_sent) AS BIGINT) AS bytes_sent
+FROM cd GROUP BY ALL"""
+
+DISTINCT_CLIENTS_PER_HOST_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + f"""
+SELECT date, host, count(*) AS requests, count(DISTINCT remote_ip) AS clients,
+       count(DISTINCT {USER_EMAIL_EXPR}) AS users
+FROM cd GROUP BY ALL"""
+
+HOST_TRAFFIC_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """
+SELECT date, host, count(*) AS requests, CAST(sum(bytes_sent) AS BIGINT) AS bytes_sent,
+       CAST(sum(request_time) AS BIGINT) AS request_time, avg(request_time) AS avg_request_time
+FROM cd GROUP BY ALL"""
+
+REQUEST_TIME_PERCENTILES_HOST_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+g AS (SELECT DISTINCT date, host FROM cd),
+r AS (SELECT date, host, request_time,
+        row_number() OVER (PARTITION BY date, host ORDER BY request_time) AS rn,
+        count(*) OVER (PARTITION BY date, host) AS n
+      FROM cd WHERE request_time IS NOT NULL)
+SELECT g.date, g.host, coalesce(max(r.n), 0) AS n,
+       min(r.request_time) FILTER (WHERE r.rn = (50 * r.n + 99) // 100) AS p50,
+       min(r.request_time) FILTER (WHERE r.rn = (95 * r.n + 99) // 100) AS p95,
+       min(r.request_time) FILTER (WHERE r.rn = (99 * r.n + 99) // 100) AS p99
+FROM g LEFT JOIN r ON r.date = g.date AND r.host = g.host GROUP BY g.date, g.host"""
+
+METHOD_PROTOCOL_MIX_SQL = "WITH" + CLEAN_REQUESTS_CTE + """,
+m AS (SELECT host, method, protocol, count(*) AS count FROM clean GROUP BY ALL)
+SELECT host, method, protocol, count, count / sum(count) OVER (PARTITION BY host) AS share
+FROM m"""

@@ -6,7 +6,7 @@ returned them, with the hour key of their file) and the lookup lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import canonical_host, normalised_login_path
@@ -79,7 +79,10 @@ def ip_requests_preview(spark: SparkSession, root: str, ip: str | None = None,
         ip = _busiest_client(kept)
     mine = kept.where(F.col("remote_ip") == F.lit(ip))
     order = [F.asc_nulls_first(c) for c in _ORDERED_COLUMNS] + [F.asc_nulls_first("file_hour")]
-    ranked = top_k(mine.withColumn("_all", F.lit(1)), ["_all"], order, rows)
+    # orderBy + limit plans as a per-partition top-n merged once, so no task
+    # ever holds more than ``rows`` rows of the client.
+    first = mine.orderBy(*order).limit(rows)
+    ranked = first.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", "file_hour", *REQUEST_COLUMNS)
 
 
