@@ -351,3 +351,37 @@ METHOD_PROTOCOL_MIX_SQL = "WITH" + CLEAN_REQUESTS_CTE + """,
 m AS (SELECT host, method, protocol, count(*) AS count FROM clean GROUP BY ALL)
 SELECT host, method, protocol, count, count / sum(count) OVER (PARTITION BY host) AS share
 FROM m"""
+
+REPORT_RUN_STATUS_SQL = """
+SELECT report, range_start, range_end, argument, count(*) AS runs,
+       arg_max(run_id, (started_at, run_id)) AS last_run_id,
+       arg_max(status, (started_at, run_id)) AS last_status,
+       bool_or(status = 'succeeded') AS succeeded
+FROM report_runs GROUP BY report, range_start, range_end, argument"""
+
+READABLE_KEYS_CTE = """
+keys AS (
+  SELECT DISTINCT substr(file_name, 1, 10) AS hour_key FROM log_lines
+  WHERE regexp_full_match(file_name, '[0-9]{10}\\.nginx\\.access\\.csv')
+    AND try_strptime(substr(file_name, 1, 10), '%Y%m%d%H') IS NOT NULL
+)"""
+
+MISSING_LOG_HOURS_SQL = "WITH" + READABLE_KEYS_CTE + """,
+hours AS (
+  SELECT strftime(unnest(generate_series(strptime(min(hour_key), '%Y%m%d%H'),
+                                         strptime(max(hour_key), '%Y%m%d%H'),
+                                         INTERVAL 1 HOUR)), '%Y%m%d%H') AS hour_key
+  FROM keys
+)
+SELECT hour_key FROM hours WHERE hour_key NOT IN (SELECT hour_key FROM keys)"""
+
+LOGIN_AUDIT_CATCH_UP_SQL = "WITH" + READABLE_KEYS_CTE + """,
+wanted AS (
+  SELECT e.report_name, d.day || '00' AS range_start, d.day || '23' AS range_end
+  FROM (SELECT DISTINCT substr(hour_key, 1, 8) AS day FROM keys) d
+  CROSS JOIN (SELECT DISTINCT report_name FROM audited_endpoints) e
+)
+SELECT * FROM wanted w WHERE NOT EXISTS (
+  SELECT 1 FROM report_runs r
+  WHERE r.report = 'login_audit' AND r.status = 'succeeded' AND r.argument = w.report_name
+    AND r.range_start = w.range_start AND r.range_end = w.range_end)"""

@@ -37,7 +37,8 @@ DAILY_COUNTS_SCHEMA = T.StructType([
 
 # Row order of the time-ordered extracts: time first (unparseable first),
 # ties broken by the remaining columns in order.
-TIME_ORDER = [F.asc_nulls_first(c) for c in REQUEST_COLUMNS]
+def time_order() -> list:
+    return [F.asc_nulls_first(c) for c in REQUEST_COLUMNS]
 
 
 def _range(lines: DataFrame, start: str | None, end: str | None) -> tuple[str | None, str | None]:
@@ -97,9 +98,9 @@ def ip_requests_report(spark: SparkSession, root: str, start: str | None = None,
         ip = _busiest(rows, "remote_ip")
     out = rows.where(F.col("remote_ip") == F.lit(ip)).select(*REQUEST_COLUMNS)
     if preview:
-        out.orderBy(*TIME_ORDER).limit(20).show(20, truncate=False)
+        out.orderBy(*time_order()).limit(20).show(20, truncate=False)
     path = output or _default_report_path(spark, f"ip_requests_{start}_{end}")
-    return _publish(out, path, TYPED_REQUEST_SCHEMA, TIME_ORDER)
+    return _publish(out, path, TYPED_REQUEST_SCHEMA, time_order())
 
 
 def login_audit_path(publish_root: str, report_name: str, start: str, end: str) -> str:
@@ -137,7 +138,7 @@ def login_audit_report(spark: SparkSession, root: str, start: str | None = None,
         path = login_audit_path(folder, report_name, start, end) if folder else None
     else:
         path = login_audit_path(publish_root, report_name, start, end)
-    return _publish(out, path, TYPED_REQUEST_SCHEMA, TIME_ORDER)
+    return _publish(out, path, TYPED_REQUEST_SCHEMA, time_order())
 
 
 def _archive_end(lines: DataFrame) -> datetime | None:
