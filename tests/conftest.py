@@ -71,3 +71,8 @@ def normalise(rows):
         return round(v, 9) if isinstance(v, float) else v
 
     return Counter(tuple(cell(v) for v in r) for r in rows)
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def tables_root(request):
+    return str(data_dir() / request.param)
