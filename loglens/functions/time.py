@@ -70,20 +70,26 @@ def hour_of(ts: Column | str) -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
-    """The timestamp truncated to its hour, kept as ``timestamp_ntz``."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    """The timestamp truncated to its hour, as ``timestamp_ntz``. Built from
+    the date parts: ``date_trunc`` would pass through the session zone and
+    move wall-clock times that fall into a daylight-saving gap."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def minute_start(ts: Column | str) -> Column:
-    """The timestamp truncated to its minute, kept as ``timestamp_ntz``."""
-    return F.date_trunc("minute", _col(ts)).cast("timestamp_ntz")
+    """The timestamp truncated to its minute, as ``timestamp_ntz`` (zone-free,
+    like :func:`hour_start`)."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0))
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of the wall clock; no zone
-    or daylight-saving rule is applied."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, _col(ts))
+    """Whole seconds since 1970-01-01 00:00:00 of the wall clock, from the
+    date parts, so no zone or daylight-saving rule is applied."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
 def add_hours(ts: Column | str, hours: int | Column) -> Column:

@@ -13,6 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.operators.lineage import cut_lineage
+
 
 def _bounds(sparse: DataFrame, bucket_col: str) -> tuple | None:
     row = sparse.agg(F.min(bucket_col), F.max(bucket_col)).first()
@@ -27,15 +29,20 @@ def densify(sparse: DataFrame, keys: list[str], bucket_col: str, value_cols: lis
     bucket from the smallest to the largest bucket present, for every key
     present; missing values become 0. ``step`` is an interval literal such
     as ``'1 HOUR'`` or ``'1 DAY'``."""
+    # The sparse input is small (keys x buckets); materialising it once means
+    # the bounds query and the grid join do not both recompute it.
+    sparse = cut_lineage(sparse)
     bounds = _bounds(sparse, bucket_col)
     if bounds is None:
         return sparse.select(*keys, bucket_col, *value_cols)
     first, last = bounds
-    lit_first = F.lit(first)
-    lit_last = F.lit(last)
     if isinstance(first, datetime):
-        lit_first = lit_first.cast("timestamp_ntz")
-        lit_last = lit_last.cast("timestamp_ntz")
+        # Wall-clock values travel as text: a Python datetime literal would
+        # be read through the local and session time zones.
+        lit_first = F.lit(first.isoformat(sep=" ")).cast("timestamp_ntz")
+        lit_last = F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz")
+    else:
+        lit_first, lit_last = F.lit(first), F.lit(last)
     grid = sparse.select(*keys).distinct().select(
         *keys, F.explode(F.sequence(lit_first, lit_last, F.expr(f"INTERVAL {step}"))).alias(bucket_col)
     )

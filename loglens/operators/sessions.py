@@ -32,6 +32,7 @@ def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int) -> Da
     start that each second belongs to. ``ts`` must be whole seconds."""
     secs = (
         events.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n"))
+        .select(key, ts)
         .withColumn("_t", epoch_seconds(ts))
         .withColumn("_b", F.floor(F.col("_t") / gap_seconds))
     )
@@ -58,8 +59,10 @@ def sessions(events: DataFrame, key: str, ts: str, gap_seconds: int,
              distinct_col: str) -> DataFrame:
     """One row per session: key, session_start, session_end, requests and
     the number of distinct ``distinct_col`` values."""
-    starts = session_starts(events, key, ts, gap_seconds)
     rows = events.groupBy(key, ts, distinct_col).agg(F.count(F.lit(1)).alias("_n"))
+    # Both aggregates come from one scan of the events: the per-second
+    # table is derived from the per-(second, value) counts.
+    starts = session_starts(rows, key, ts, gap_seconds)
     tagged = rows.join(starts, [key, ts], "inner")
     return tagged.groupBy(key, "_session").agg(
         F.min(ts).alias("session_start"),

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.time import date_of, hour_of
+from loglens.functions.time import date_of, epoch_seconds, hour_of, hour_start
 from loglens.operators import noise
 from loglens.operators.lookup import bounded_broadcast
 from loglens.plans.analytics import hourly_counts_dense
@@ -75,13 +75,14 @@ def client_features(requests: DataFrame) -> DataFrame:
         F.count(F.when(hour_of("timestamp") < 6, 1)).alias("_night"),
         F.count(F.when(F.col("email").isNotNull(), 1)).alias("_signed_in"),
         F.count(F.when(F.col("params").isNotNull(), 1)).alias("_params"),
-        F.approx_count_distinct(F.date_trunc("hour", "timestamp")).alias("_hours"),
+        F.approx_count_distinct(hour_start("timestamp")).alias("_hours"),
         F.min("timestamp").alias("_first"),
         F.max("timestamp").alias("_last"),
         F.avg("bytes_sent").alias("_bytes"),
     )
     n = F.col("requests")
-    span_hours = F.greatest(F.lit(1.0), (F.timestamp_diff("HOUR", F.col("_first"), F.col("_last")) + 1).cast("double"))
+    span = (epoch_seconds("_last") - epoch_seconds("_first")) / 3600.0
+    span_hours = F.greatest(F.lit(1.0), F.floor(span) + 1.0)
     return agg.select(
         "remote_ip", "user_agent", "requests",
         F.log1p(n).alias("log_requests"),

@@ -71,13 +71,15 @@ def host_requests_report(spark: SparkSession, root: str, start: str | None = Non
                          end: str | None = None, host: str | None = None,
                          output: str | None = None) -> DataFrame:
     """All non-noise requests to one exact host in an hour range, as one
-    CSV file (row order free). Defaults: every file, the busiest host."""
+    CSV file (row order free). Defaults: every file, and the host of the
+    first audited login URL (by report name)."""
     t = LogTables(spark, root)
     start, end = _range(t.log_lines, start, end)
     rows = noise.exclude_noise(well_formed_requests(t.log_lines, start, end),
                                t.scanner_addresses, t.monitor_agents)
     if host is None:
-        host = _busiest(rows, "host")
+        first = t.audited_endpoints.orderBy("report_name").select("host").first()
+        host = first[0] if first else None
     out = rows.where(F.col("host") == F.lit(host)).select(*REQUEST_COLUMNS)
     path = output or _default_report_path(spark, f"host_requests_{start}_{end}")
     return _publish(out, path, TYPED_REQUEST_SCHEMA)
