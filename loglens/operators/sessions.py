@@ -3,20 +3,22 @@
 A session of a key (client address) starts at its first request and again
 at every request more than ``gap`` seconds after the previous one.
 
-A plain ``lag`` over ``partitionBy(key)`` would send all rows of a busy
-shared gateway to one task. Instead:
-
-1. Rows collapse to distinct (key, second): at most ``gap`` of them fall in
-   any aligned ``gap``-second bucket, whatever the traffic.
-2. The previous time of a row is the previous second in its bucket, else
-   the last second of the bucket just before (an equi-join). If that bucket
-   is empty the gap is necessarily larger than ``gap`` - no other history
-   is needed.
-3. The start of each row's session is the latest start at or before it:
-   a running max inside the bucket, else the last start carried over the
-   key's earlier buckets (one row per active bucket, bounded by the time
-   span rather than by the traffic).
-4. Sessions aggregate by (key, session start) with partial aggregation.
+A ``lag`` over ``partitionBy(key)`` would send every request of a busy
+shared gateway to one task. Instead time is cut into aligned buckets
+exactly ``gap`` seconds wide. Two requests in one bucket are less than
+``gap`` apart, so only the first request of a bucket can start a session,
+and it does when the last request of the key's previous active bucket is
+more than ``gap`` before it (if the bucket just before is empty, that is
+always so). The work is then:
+
+1. one aggregation to (key, bucket) -> first and last second (partial
+   aggregation absorbs hot keys);
+2. one window over each key's active buckets, ordered by bucket - at most
+   one row per ``gap`` seconds of activity, bounded by the time span and
+   not by the traffic - marking starts and carrying the current session's
+   start forward;
+3. one join of the requests to their bucket's session start and one
+   aggregation per session.
 """
 
 from __future__ import annotations
@@ -25,45 +27,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.time import epoch_seconds
+from loglens.operators.lineage import cut_lineage
 
 
-def session_starts(events: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
-    """Distinct (key, ts) with ``_session`` = epoch second of the session
-    start that each second belongs to. ``ts`` must be whole seconds."""
-    secs = (
-        events.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n"))
-        .select(key, ts)
-        .withColumn("_t", epoch_seconds(ts))
-        .withColumn("_b", F.floor(F.col("_t") / gap_seconds))
-    )
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
-    secs = secs.withColumn("_prev", F.lag("_t").over(in_bucket))
-    last_of_bucket = secs.groupBy(key, "_b").agg(F.max("_t").alias("_prev_bucket_last"))
-    following = last_of_bucket.select(key, (F.col("_b") + 1).alias("_b"), "_prev_bucket_last")
-    secs = secs.join(following, [key, "_b"], "left")
-    prev = F.coalesce("_prev", "_prev_bucket_last")
-    secs = secs.withColumn(
-        "_start", F.when(prev.isNull() | (F.col("_t") - prev > gap_seconds), F.col("_t"))
-    )
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    secs = secs.withColumn("_start_in_bucket", F.max("_start").over(running))
-    per_bucket = secs.groupBy(key, "_b").agg(F.max("_start").alias("_bucket_last_start"))
-    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.withColumn("_carried", F.max("_bucket_last_start").over(earlier)).select(
-        key, "_b", "_carried")
-    secs = secs.join(carry, [key, "_b"], "inner")
-    return secs.select(key, ts, F.coalesce("_start_in_bucket", "_carried").alias("_session"))
+def bucket_sessions(events: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
+    """(key, ``_b``, ``_session``): the epoch second at which the session
+    holding every event of bucket ``_b`` started."""
+    t = epoch_seconds(ts)
+    buckets = events.groupBy(key, F.floor(t / gap_seconds).alias("_b")).agg(
+        F.min(t).alias("_first"), F.max(t).alias("_last"))
+    by_bucket = Window.partitionBy(key).orderBy("_b")
+    prev = F.lag("_last").over(by_bucket)
+    starts = buckets.withColumn(
+        "_start", F.when(prev.isNull() | (F.col("_first") - prev > gap_seconds), F.col("_first")))
+    running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.select(key, "_b", F.last("_start", ignorenulls=True).over(running).alias("_session"))
 
 
 def sessions(events: DataFrame, key: str, ts: str, gap_seconds: int,
              distinct_col: str) -> DataFrame:
     """One row per session: key, session_start, session_end, requests and
     the number of distinct ``distinct_col`` values."""
-    rows = events.groupBy(key, ts, distinct_col).agg(F.count(F.lit(1)).alias("_n"))
-    # Both aggregates come from one scan of the events: the per-second
-    # table is derived from the per-(second, value) counts.
-    starts = session_starts(rows, key, ts, gap_seconds)
-    tagged = rows.join(starts, [key, ts], "inner")
+    # Requests collapse to counts per (key, time, value) once; that table is
+    # materialised so the bucket pass and the final pass do not both rescan
+    # and re-parse the raw requests.
+    rows = cut_lineage(events.groupBy(key, ts, distinct_col).agg(F.count(F.lit(1)).alias("_n")))
+    rows = rows.withColumn("_b", F.floor(epoch_seconds(ts) / gap_seconds))
+    tagged = rows.join(bucket_sessions(rows, key, ts, gap_seconds), [key, "_b"], "inner")
     return tagged.groupBy(key, "_session").agg(
         F.min(ts).alias("session_start"),
         F.max(ts).alias("session_end"),
