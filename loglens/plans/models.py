@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.time import date_of, epoch_seconds, hour_of, hour_start
 from loglens.operators import noise
-from loglens.operators.lookup import bounded_broadcast
+from loglens.operators.lineage import cut_lineage
 from loglens.plans.analytics import hourly_counts_dense
 from loglens.sources.tables import LogTables
 
@@ -141,12 +141,14 @@ def automated_client_classifier(spark: SparkSession, root: str, seed: int = 7) -
     """Score every client (address and agent) for automated behaviour with a
     model trained on the listed scanner and monitor traffic."""
     t = LogTables(spark, root)
-    clients = labelled_clients(t).cache()
+    # Training makes several passes over the client table; it is small
+    # (one row per client) and materialised once in the checkpoint folder.
+    clients = cut_lineage(labelled_clients(t))
     model = train_classifier(clients, seed)
     return score_clients(model, clients)
 
 
 __all__ = [
-    "FEATURES", "automated_client_classifier", "bounded_broadcast", "client_features",
+    "FEATURES", "automated_client_classifier", "client_features",
     "hourly_volume_forecast", "labelled_clients", "score_clients", "train_classifier",
 ]

@@ -50,27 +50,48 @@ def write_csv_report(df: DataFrame, path: str, order_by: list[Column] | None = N
     out = df.orderBy(*order_by) if order_by else df
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     out.coalesce(1).write.mode("errorifexists").options(**REPORT_OPTIONS).csv(staging)
-    jvm, conf, staging_path = _hadoop_path(spark, staging)
-    fs = staging_path.getFileSystem(conf)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
+    publish_file(spark, staging, path, df.columns)
+    remove_own_folder(spark, staging)
+    return path
+
+
+def publish_file(spark: SparkSession, folder: str, path: str, columns: list[str]) -> str:
+    """Rename the single part file Spark wrote into ``folder`` onto ``path``
+    in one step, replacing an earlier file of that name. A folder with no
+    part file (an empty result, or no folder at all) publishes the header
+    line alone."""
+    jvm, conf, folder_path = _hadoop_path(spark, folder)
+    fs = folder_path.getFileSystem(conf)
+    parts = []
+    if fs.exists(folder_path):
+        parts = sorted((s.getPath() for s in fs.listStatus(folder_path)
+                        if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    if len(parts) > 1:
+        raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs.mkdirs(target.getParent())
     if parts:
         source = parts[0]
     else:
         # An empty result still gets a report with its header line.
-        source = jvm.org.apache.hadoop.fs.Path(staging + "/header.csv")
+        fs.mkdirs(folder_path)
+        source = jvm.org.apache.hadoop.fs.Path(folder + "/header.csv")
         stream = fs.create(source, True)
-        stream.write(bytearray((",".join(df.columns) + "\r\n").encode("utf-8")))
+        stream.write(bytearray((",".join(columns) + "\r\n").encode("utf-8")))
         stream.close()
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     fc.rename(source, target, options)
-    fs.delete(staging_path, True)
     return path
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder this library created in the same run."""
+    _, conf, p = _hadoop_path(spark, folder)
+    p.getFileSystem(conf).delete(p, True)
+
+
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by :func:`write_csv_report` back with its
     schema (an exact round trip)."""

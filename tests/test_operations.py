@@ -37,6 +37,16 @@ def test_catch_up_runs_pending_audits_once(spark, tables_root, scratch):
     assert sorted((d[0], d[1], d[2]) for d in done) == sorted(tuple(r) for r in pending)
     for report_name, start, end, path in done:
         assert os.path.exists(path) and path.endswith(f"{report_name}_{start}_{end}.csv")
+    # each published file equals the single-range audit report, row for row
+    from loglens.plans.reports import login_audit_report
+    from loglens.schema import TYPED_REQUEST_SCHEMA
+    from loglens.sinks.csv import read_csv_report
+
+    for report_name, start, end, path in done[:3]:
+        published = rows_of(read_csv_report(spark, path, TYPED_REQUEST_SCHEMA))
+        direct = rows_of(login_audit_report(spark, tables_root, start, end, report_name,
+                                            os.path.join(scratch, "direct")))
+        assert published == direct
     assert operations.login_audit_catch_up(spark, tables_root, runs_log).count() == 0
     assert operations.run_login_audit_catch_up(spark, tables_root, publish, runs_log) == []
 
