@@ -49,10 +49,10 @@ def _range(lines: DataFrame, start: str | None, end: str | None) -> tuple[str |
 
 
 def _publish(df: DataFrame, path: str | None, schema: T.StructType,
-             order=None) -> DataFrame:
+             order=None, single_file: bool = True) -> DataFrame:
     if path is None:
         return df.orderBy(*order) if order else df
-    write_csv_report(df, path, order_by=order)
+    write_csv_report(df, path, order_by=order, single_file=single_file)
     return read_csv_report(df.sparkSession, path, schema)
 
 
@@ -69,10 +69,11 @@ def _busiest(df: DataFrame, column: str) -> str | None:
 
 def host_requests_report(spark: SparkSession, root: str, start: str | None = None,
                          end: str | None = None, host: str | None = None,
-                         output: str | None = None) -> DataFrame:
+                         output: str | None = None, single_file: bool = True) -> DataFrame:
     """All non-noise requests to one exact host in an hour range, as one
-    CSV file (row order free). Defaults: every file, and the host of the
-    first audited login URL (by report name)."""
+    CSV file (row order free; ``single_file=False`` writes a folder of part
+    files in parallel for very large extracts). Defaults: every file, and
+    the host of the first audited login URL (by report name)."""
     t = LogTables(spark, root)
     start, end = _range(t.log_lines, start, end)
     rows = noise.exclude_noise(well_formed_requests(t.log_lines, start, end),
@@ -82,12 +83,13 @@ def host_requests_report(spark: SparkSession, root: str, start: str | None = Non
         host = first[0] if first else None
     out = rows.where(F.col("host") == F.lit(host)).select(*REQUEST_COLUMNS)
     path = output or _default_report_path(spark, f"host_requests_{start}_{end}")
-    return _publish(out, path, TYPED_REQUEST_SCHEMA)
+    return _publish(out, path, TYPED_REQUEST_SCHEMA, single_file=single_file)
 
 
 def ip_requests_report(spark: SparkSession, root: str, start: str | None = None,
                        end: str | None = None, ip: str | None = None,
-                       output: str | None = None, preview: bool = False) -> DataFrame:
+                       output: str | None = None, preview: bool = False,
+                       single_file: bool = True) -> DataFrame:
     """All non-noise requests from one client address (exact text) in an
     hour range, in time order, as one CSV file. NULL hosts are kept; asking
     for a scanner's address returns nothing. ``preview`` prints the first
@@ -102,7 +104,7 @@ def ip_requests_report(spark: SparkSession, root: str, start: str | None = None,
     if preview:
         out.orderBy(*time_order()).limit(20).show(20, truncate=False)
     path = output or _default_report_path(spark, f"ip_requests_{start}_{end}")
-    return _publish(out, path, TYPED_REQUEST_SCHEMA, time_order())
+    return _publish(out, path, TYPED_REQUEST_SCHEMA, time_order(), single_file)
 
 
 def login_audit_path(publish_root: str, report_name: str, start: str, end: str) -> str:

@@ -41,13 +41,24 @@ def _hadoop_path(spark: SparkSession, path: str):
     return jvm, conf, p
 
 
-def write_csv_report(df: DataFrame, path: str, order_by: list[Column] | None = None) -> str:
+def write_csv_report(df: DataFrame, path: str, order_by: list[Column] | None = None,
+                     single_file: bool = True) -> str:
     """Write ``df`` as one CSV file at ``path`` (replacing any earlier file)
     and return ``path``. With ``order_by`` the file keeps that row order:
-    the sort runs in parallel (range partitioning) and the sorted
-    partitions are concatenated in order by a single writer."""
+    the sort is range-partitioned across the cluster and the sorted
+    partitions are concatenated in order by the one writer a single file
+    needs.
+
+    For extracts too large for one writer, ``single_file=False`` writes a
+    new folder ``path`` of part files instead, one per sorted range, each
+    with the header line; reading the parts in name order gives the rows in
+    report order.
+    """
     spark = df.sparkSession
     out = df.orderBy(*order_by) if order_by else df
+    if not single_file:
+        out.write.mode("errorifexists").options(**REPORT_OPTIONS).csv(path)
+        return path
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     out.coalesce(1).write.mode("errorifexists").options(**REPORT_OPTIONS).csv(staging)
     publish_file(spark, staging, path, df.columns)

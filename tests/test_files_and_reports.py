@@ -145,3 +145,19 @@ def test_ip_report_excludes_scanner_and_orders_by_time(spark, tables_root, scrat
     rows = reports.ip_requests_report(spark, tables_root, output=os.path.join(scratch, "i.csv")).collect()
     keys = [tuple((v is not None, v) for v in r) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_large_extract_as_ordered_part_files(spark, scratch):
+    from pyspark.sql import functions as F
+
+    path = os.path.join(scratch, "parts")
+    df = spark.range(0, 3000, 1, 6).select((F.col("id") * 7 % 3000).alias("n"))
+    write_csv_report(df, path, order_by=[F.asc("n")], single_file=False)
+    parts = sorted(p for p in os.listdir(path) if p.startswith("part-"))
+    assert len(parts) > 1
+    values = []
+    for p in parts:
+        lines = open(os.path.join(path, p)).read().split()
+        assert lines[0] == "n"
+        values += [int(v) for v in lines[1:]]
+    assert values == list(range(3000))
