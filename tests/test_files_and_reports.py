@@ -152,7 +152,12 @@ def test_large_extract_as_ordered_part_files(spark, scratch):
 
     path = os.path.join(scratch, "parts")
     df = spark.range(0, 3000, 1, 6).select((F.col("id") * 7 % 3000).alias("n"))
-    write_csv_report(df, path, order_by=[F.asc("n")], single_file=False)
+    # small data: keep AQE from merging the sorted ranges into one part
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_csv_report(df, path, order_by=[F.asc("n")], single_file=False)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     parts = sorted(p for p in os.listdir(path) if p.startswith("part-"))
     assert len(parts) > 1
     values = []
