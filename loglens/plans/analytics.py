@@ -375,3 +375,52 @@ def method_protocol_mix(spark: SparkSession, root: str) -> DataFrame:
     per = c.groupBy("host", "method", "protocol").agg(_count().alias("count"))
     return _share_of(per, ["host"], "count", "share").select(
         "host", "method", "protocol", "count", "share")
+
+
+def status_class_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per date, hour and host by status class: 2xx, 3xx, 4xx, 5xx,
+    and ``other`` for a missing status or one outside 200-599."""
+    c = clean_requests(spark, root)
+    status = F.col("status")
+    classes = {f"s{k}xx": (status >= k * 100) & (status < (k + 1) * 100) for k in (2, 3, 4, 5)}
+    known = classes["s2xx"] | classes["s3xx"] | classes["s4xx"] | classes["s5xx"]
+    return c.groupBy(date_of("timestamp").alias("date"), F.hour("timestamp").alias("hour"), "host").agg(
+        _count().alias("requests"),
+        *[F.count(F.when(cond, 1)).alias(name) for name, cond in classes.items()],
+        F.count(F.when(status.isNull() | ~known, 1)).alias("other"),
+    )
+
+
+def slow_paths_per_host(spark: SparkSession, root: str) -> DataFrame:
+    """Per host and exact path: requests, the number of timed requests and
+    the exact nearest-rank 95th percentile of request time."""
+    c = clean_requests(spark, root)
+    p95 = nearest_rank_percentiles(c, ["host", "path"], "request_time", [95], ["p95"])
+    counts = c.groupBy("host", "path").agg(_count().alias("requests"))
+    joined = counts.join(p95, [counts["host"].eqNullSafe(p95["host"]),
+                               counts["path"].eqNullSafe(p95["path"])], "inner")
+    return joined.select(counts["host"], counts["path"], "requests", "n", "p95")
+
+
+def host_availability_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per host (NULL is a group) and date: uptime-monitor checks, failed
+    checks (status missing or outside 200-399) and the share that passed."""
+    from loglens.plans.requests import monitor_check_outcomes
+
+    hourly = monitor_check_outcomes(spark, root)
+    daily = hourly.groupBy("host", "date").agg(F.sum("checks").alias("checks"),
+                                               F.sum("failures").alias("failures"))
+    return daily.select("host", "date", F.col("checks").cast("bigint"), F.col("failures").cast("bigint"),
+                        (1 - F.col("failures") / F.col("checks")).alias("availability"))
+
+
+def gateway_user_fanout_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per client address and date: requests, signed-in requests and the
+    number of distinct users (trimmed, lower-cased e-mail) - many users on
+    one address marks a shared gateway or proxy."""
+    c = _clean_with_date(spark, root).withColumn("user_email", user_email("email"))
+    return c.groupBy("remote_ip", "date").agg(
+        _count().alias("requests"),
+        F.count("user_email").alias("signed_in_requests"),
+        F.countDistinct("user_email").alias("users"),
+    )

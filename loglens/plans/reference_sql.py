@@ -385,3 +385,37 @@ SELECT * FROM wanted w WHERE NOT EXISTS (
   SELECT 1 FROM report_runs r
   WHERE r.report = 'login_audit' AND r.status = 'succeeded' AND r.argument = w.report_name
     AND r.range_start = w.range_start AND r.range_end = w.range_end)"""
+
+STATUS_CLASS_HOURLY_SQL = "WITH" + CLEAN_REQUESTS_CTE + """
+SELECT CAST(timestamp AS DATE) AS date, CAST(hour(timestamp) AS INTEGER) AS hour, host,
+       count(*) AS requests,
+       count(*) FILTER (WHERE status >= 200 AND status < 300) AS s2xx,
+       count(*) FILTER (WHERE status >= 300 AND status < 400) AS s3xx,
+       count(*) FILTER (WHERE status >= 400 AND status < 500) AS s4xx,
+       count(*) FILTER (WHERE status >= 500 AND status < 600) AS s5xx,
+       count(*) FILTER (WHERE status IS NULL OR status < 200 OR status >= 600) AS other
+FROM clean GROUP BY ALL"""
+
+SLOW_PATHS_PER_HOST_SQL = "WITH" + CLEAN_REQUESTS_CTE + """,
+g AS (SELECT host, path, count(*) AS requests FROM clean GROUP BY ALL),
+r AS (SELECT host, path, request_time,
+        row_number() OVER (PARTITION BY host, path ORDER BY request_time) AS rn,
+        count(*) OVER (PARTITION BY host, path) AS n
+      FROM clean WHERE request_time IS NOT NULL)
+SELECT g.host, g.path, g.requests, coalesce(max(r.n), 0) AS n,
+       min(r.request_time) FILTER (WHERE r.rn = (95 * r.n + 99) // 100) AS p95
+FROM g LEFT JOIN r ON r.host IS NOT DISTINCT FROM g.host AND r.path IS NOT DISTINCT FROM g.path
+GROUP BY g.host, g.path, g.requests"""
+
+HOST_AVAILABILITY_DAILY_SQL = "WITH" + TYPED_REQUESTS_CTE + """,
+m AS (SELECT host, CAST(timestamp AS DATE) AS date, count(*) AS checks,
+        count(*) FILTER (WHERE status IS NULL OR status < 200 OR status > 399) AS failures
+      FROM typed WHERE user_agent IN (SELECT user_agent FROM monitor_agents)
+        AND timestamp IS NOT NULL GROUP BY ALL)
+SELECT host, date, checks, failures, 1 - failures / checks AS availability FROM m"""
+
+GATEWAY_USER_FANOUT_DAILY_SQL = "WITH" + CLEAN_WITH_DATE_CTE + f""",
+u AS (SELECT *, {USER_EMAIL_EXPR} AS user_email FROM cd)
+SELECT remote_ip, date, count(*) AS requests, count(user_email) AS signed_in_requests,
+       count(DISTINCT user_email) AS users
+FROM u GROUP BY ALL"""

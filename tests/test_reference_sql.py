@@ -56,6 +56,10 @@ JOBS = {
     "host_traffic_daily": analytics.host_traffic_daily,
     "request_time_percentiles_host_daily": analytics.request_time_percentiles_host_daily,
     "method_protocol_mix": analytics.method_protocol_mix,
+    "status_class_hourly": analytics.status_class_hourly,
+    "slow_paths_per_host": analytics.slow_paths_per_host,
+    "host_availability_daily": analytics.host_availability_daily,
+    "gateway_user_fanout_daily": analytics.gateway_user_fanout_daily,
 }
 
 
