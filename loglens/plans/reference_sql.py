@@ -419,3 +419,54 @@ u AS (SELECT *, {USER_EMAIL_EXPR} AS user_email FROM cd)
 SELECT remote_ip, date, count(*) AS requests, count(user_email) AS signed_in_requests,
        count(DISTINCT user_email) AS users
 FROM u GROUP BY ALL"""
+
+READABLE_LINES_CTE = """
+rl AS (
+  SELECT substr(file_name, 1, 10) AS file_hour, line_id, file_name, line FROM log_lines
+  WHERE regexp_full_match(file_name, '[0-9]{10}\\.nginx\\.access\\.csv')
+    AND try_strptime(substr(file_name, 1, 10), '%Y%m%d%H') IS NOT NULL
+)"""
+
+SCAN_HOUR_RANGE_SQL = "WITH" + READABLE_LINES_CTE + " SELECT line_id, file_name, line FROM rl"
+
+SCAN_SKIP_MISSING_HOURS_SQL = "WITH" + READABLE_KEYS_CTE + " SELECT hour_key FROM keys"
+
+STRIP_TIMEZONE_SQL = """
+SELECT file_hour, substr(timestamp, 1, 19) AS timestamp, remote_ip, host, path, params, method,
+       protocol, status, request_time, bytes_sent, user_agent, email
+FROM access_requests"""
+
+DERIVE_HOUR_AND_DATE_SQL = "WITH" + TYPED_REQUESTS_CTE + """
+SELECT *, CAST(timestamp AS DATE) AS date, CAST(hour(timestamp) AS INTEGER) AS hour FROM typed"""
+
+COUNT_INPUT_SQL = "WITH" + CLEAN_REQUESTS_CTE + """
+SELECT CAST(timestamp AS DATE) AS date, CAST(hour(timestamp) AS INTEGER) AS hour, host FROM clean"""
+
+EXCLUDE_SCANNER_IP_SQL = "WITH" + TYPED_REQUESTS_CTE + """
+SELECT * FROM typed WHERE remote_ip IS NOT NULL
+  AND remote_ip NOT IN (SELECT address FROM scanner_addresses)"""
+
+EXCLUDE_MONITOR_AGENT_SQL = "WITH" + TYPED_REQUESTS_CTE + """
+SELECT * FROM typed WHERE user_agent IS NOT NULL
+  AND user_agent NOT IN (SELECT user_agent FROM monitor_agents)"""
+
+REQUIRE_HOST_SQL = "WITH" + TYPED_REQUESTS_CTE + " SELECT * FROM typed WHERE host IS NOT NULL"
+
+REQUIRE_DOTTED_HOST_SQL = "WITH" + TYPED_REQUESTS_CTE + """
+SELECT * FROM typed WHERE host IS NOT NULL AND contains(host, '.')"""
+
+REQUIRE_VALID_TIMESTAMP_SQL = "WITH" + TYPED_REQUESTS_CTE + """
+SELECT * FROM typed WHERE timestamp IS NOT NULL"""
+
+FILTER_HOST_SQL = "WITH" + TYPED_REQUESTS_CTE + """
+SELECT * FROM typed
+WHERE host = (SELECT host FROM audited_endpoints ORDER BY report_name LIMIT 1)"""
+
+FILTER_IP_SQL = "WITH" + TYPED_REQUESTS_CTE + """
+SELECT * FROM typed WHERE remote_ip = (
+  SELECT remote_ip FROM typed WHERE remote_ip IS NOT NULL GROUP BY remote_ip
+  ORDER BY count(*) DESC, remote_ip LIMIT 1)"""
+
+FILTER_ENDPOINT_SQL = "WITH" + TYPED_REQUESTS_CTE + """
+SELECT t.* FROM typed t JOIN (SELECT host, path FROM audited_endpoints ORDER BY report_name LIMIT 1) e
+  ON t.host = e.host AND t.path = e.path"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duck, normalise, rows_of
-from loglens.plans import analytics, lines, operations, reference_sql, requests
+from loglens.plans import analytics, lines, operations, reference_sql, requests, steps
 
 JOBS = {
     "typed_requests": requests.typed_requests,
@@ -60,6 +60,19 @@ JOBS = {
     "slow_paths_per_host": analytics.slow_paths_per_host,
     "host_availability_daily": analytics.host_availability_daily,
     "gateway_user_fanout_daily": analytics.gateway_user_fanout_daily,
+    "scan_hour_range": steps.scan_hour_range,
+    "scan_skip_missing_hours": steps.scan_skip_missing_hours,
+    "strip_timezone": steps.strip_timezone,
+    "derive_hour_and_date": steps.derive_hour_and_date,
+    "count_input": steps.count_input,
+    "exclude_scanner_ip": steps.exclude_scanner_ip,
+    "exclude_monitor_agent": steps.exclude_monitor_agent,
+    "require_host": steps.require_host,
+    "require_dotted_host": steps.require_dotted_host,
+    "require_valid_timestamp": steps.require_valid_timestamp,
+    "filter_host": steps.filter_host,
+    "filter_ip": steps.filter_ip,
+    "filter_endpoint": steps.filter_endpoint,
 }
 
 
