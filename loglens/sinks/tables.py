@@ -37,9 +37,15 @@ def run_folder(spark: SparkSession, name: str) -> str | None:
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite): reloading a
-    partition replaces it and leaves the others untouched."""
+    partition replaces it and leaves the others untouched.
+
+    Rows are rebalanced by the partition column first, so each partition is
+    written by few tasks (one file per small partition rather than one per
+    task), while AQE splits an oversized partition into files of the
+    advisory size instead of one huge task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

@@ -27,11 +27,22 @@ _CSV_OPTIONS = {
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "maxColumns": str(1_000_000),
 }
 
-# A last field that opens a quote and never closes it: the line was cut off
-# inside a quoted value. The parser would accept it with twelve fields.
-_UNCLOSED_LAST_FIELD = r'(^|,)"([^"\\]|\\.)*$'
+# The CSV parser fails the whole task on a line with more fields than its
+# column limit; such a line (junk, far from twelve fields) is marked
+# malformed and not handed to the parser.
+_MAX_SEPARATORS = 1_000_000 - 1
+
+# Every quoted field of the line is closed: a field is empty, unquoted (not
+# starting with a quote), or a quote, escaped or other characters, and a
+# closing quote. A line cut off inside a quoted last field fails it, while
+# the parser alone would accept such a line with twelve fields. Runs of
+# ordinary characters are consumed possessively, so the match neither
+# backtracks nor recurses per character on multi-kilobyte values.
+_FIELD = r'(?:"(?:[^"\\]++|\\.)*+"[^,]*+|[^,"][^,]*+|)'
+_QUOTES_CLOSED = "^" + _FIELD + "(?:," + _FIELD + ")*+$"
 
 _FILE_NAME_PATTERN = r"^[0-9]{10}\.nginx\.access\.csv$"
 
@@ -54,18 +65,22 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``well_formed`` is true for a non-blank line with exactly twelve fields
     whose integer fields are empty or 32-bit integers.
     """
-    parsed = F.from_csv(F.col(line_col), PARSE_SCHEMA.simpleString(), _CSV_OPTIONS)
-    out = lines.select("*", F.inline(F.array(parsed)))
+    text = F.col(line_col)
+    separators = F.length(text) - F.length(F.translate(text, ",", ""))
+    parseable = separators <= _MAX_SEPARATORS
+    parsed = F.from_csv(F.when(parseable, text), PARSE_SCHEMA.simpleString(), _CSV_OPTIONS)
+    out = lines.select("*", F.inline(F.array(parsed)), parseable.alias("_parseable"))
     blank = F.col(line_col) == ""
     well_formed = (
         ~blank
+        & F.col("_parseable")
         & F.col(CORRUPT_FIELD).isNull()
-        & ~F.col(line_col).rlike(_UNCLOSED_LAST_FIELD)
+        & F.col(line_col).rlike(_QUOTES_CLOSED)
     )
     return (
         out.withColumn("blank", blank)
         .withColumn("well_formed", well_formed)
-        .drop(CORRUPT_FIELD)
+        .drop(CORRUPT_FIELD, "_parseable")
     )
 
 

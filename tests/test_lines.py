@@ -147,3 +147,24 @@ def test_inventory_counts_add_up(spark, tables_root):
     for r in inv.collect():
         assert r["blank_lines"] + r["malformed_lines"] + r["well_formed_lines"] == r["lines"]
         assert r["readable"] == (r["hour_key"] is not None)
+
+
+def test_pathological_lines_do_not_fail_the_job(spark):
+    # Made-up junk lines: a huge quoted value, a huge unclosed one, more
+    # fields than the CSV parser's column limit, and a quoted value ending
+    # in a comma (well formed).
+    well = '2024-02-01T00:00:00Z,10.0.0.1,h.example,/,"{v}",GET,HTTP/1.1,200,1,2,agent,'
+    lines = [
+        well.format(v="x" * 300_000),
+        '2024-02-01T00:00:00Z,10.0.0.1,h.example,/,,GET,HTTP/1.1,200,1,2,agent,"' + "y" * 300_000,
+        "," * 1_000_001,
+        "," * 30_000,
+        well.format(v="a,b,"),
+        well.format(v='\\"' * 50_000),
+    ]
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "id int, line string")
+    got = {r["id"]: r for r in parse_log_lines(df).collect()}
+    assert [got[i]["well_formed"] for i in range(len(lines))] == [True, False, False, False, True, True]
+    assert got[0]["params"] == "x" * 300_000
+    assert got[4]["params"] == "a,b,"
+    assert got[5]["params"] == '"' * 50_000
