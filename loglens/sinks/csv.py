@@ -55,12 +55,17 @@ def write_csv_report(df: DataFrame, path: str, order_by: list[Column] | None = N
     report order.
     """
     spark = df.sparkSession
-    out = df.orderBy(*order_by) if order_by else df
     if not single_file:
+        out = df.orderBy(*order_by) if order_by else df
         out.write.mode("errorifexists").options(**REPORT_OPTIONS).csv(path)
         return path
+    # One file needs one writer, but the scan, parse and filters must stay
+    # parallel: after a sort the sorted ranges are concatenated (coalesce
+    # below an exchange); without one, a shuffle into one partition is used,
+    # since a bare coalesce(1) would run the whole scan in a single task.
+    out = df.orderBy(*order_by).coalesce(1) if order_by else df.repartition(1)
     staging = f"{path}.staging-{uuid.uuid4().hex}"
-    out.coalesce(1).write.mode("errorifexists").options(**REPORT_OPTIONS).csv(staging)
+    out.write.mode("errorifexists").options(**REPORT_OPTIONS).csv(staging)
     publish_file(spark, staging, path, df.columns)
     remove_own_folder(spark, staging)
     return path

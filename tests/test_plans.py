@@ -66,3 +66,25 @@ def test_report_scan_is_not_a_single_task(spark, root):
     # the single output file must not turn the scan and filter into one task
     df = reports.ip_requests_report(spark, root, output=None)
     assert "Coalesce 1" not in physical(df)
+
+
+def test_single_file_write_keeps_the_scan_parallel(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from loglens.sinks.csv import write_csv_report
+
+    df = spark.range(0, 4000, 1, 4).where(F.col("id") % 3 == 0)
+    sc = spark.sparkContext
+    sc.setJobGroup("single-file-report", "single-file-report")
+    try:
+        write_csv_report(df, os.path.join(scratch, "r.csv"))
+    finally:
+        sc.setJobGroup("", "")
+    tracker = sc.statusTracker()
+    tasks = [tracker.getStageInfo(s).numTasks
+             for j in tracker.getJobIdsForGroup("single-file-report")
+             for s in tracker.getJobInfo(j).stageIds if tracker.getStageInfo(s)]
+    # the scan and filter ran as four tasks; only the writer is single
+    assert max(tasks) == 4
