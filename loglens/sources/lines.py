@@ -66,8 +66,11 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     whose integer fields are empty or 32-bit integers.
     """
     text = F.col(line_col)
+    # Counting separators only matters for lines long enough to hold that
+    # many; shorter lines skip the count.
     separators = F.length(text) - F.length(F.translate(text, ",", ""))
-    parseable = separators <= _MAX_SEPARATORS
+    parseable = F.when(F.length(text) <= _MAX_SEPARATORS, F.lit(True)).otherwise(
+        separators <= _MAX_SEPARATORS)
     parsed = F.from_csv(F.when(parseable, text), PARSE_SCHEMA.simpleString(), _CSV_OPTIONS)
     out = lines.select("*", F.inline(F.array(parsed)), parseable.alias("_parseable"))
     blank = F.col(line_col) == ""
