@@ -1,31 +1,35 @@
-"""Cutting lineage of iterative jobs through the cluster's checkpoint folder.
+"""Cutting lineage of multi-pass and iterative jobs through the cluster's
+checkpoint folder.
 
 The folder is whatever the session names in ``spark.checkpoint.dir`` (a
-shared, fault-tolerant file system on a cluster). Checkpointed data
-survives the loss of any executor; ``localCheckpoint`` would not.
+shared, fault-tolerant file system on a cluster). The intermediate result
+is written there once as a Parquet table and read back: it survives the
+loss of any executor, later passes read the table instead of recomputing
+the plan, and plans of iterative jobs stop growing. (An RDD checkpoint
+would compute its input twice unless cached, and ``localCheckpoint`` does
+not survive executor loss.)
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, or None when none is configured."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and return a DataFrame
-    reading it back; without a configured folder, ``df`` is returned as
-    is (Spark then recomputes from lineage when needed)."""
+    """Materialise ``df`` as a new Parquet table in the checkpoint folder
+    and return a DataFrame reading it; without a configured folder, ``df``
+    is returned as is (Spark then recomputes from lineage when needed)."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if not d:
-            return df
-        spark.sparkContext.setCheckpointDir(d)
-    return df.checkpoint(eager=True)
+    base = checkpoint_dir(spark)
+    if not base:
+        return df
+    path = f"{base.rstrip('/')}/loglens-intermediate/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
