@@ -8,6 +8,9 @@ otherwise; repeated rows count each time.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,7 +114,7 @@ def approx_request_time_quantiles(spark: SparkSession, root: str,
                                              for i, name in enumerate(["p50", "p95", "p99"])])
 
 
-def heavy_hitter_clients_daily(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+def heavy_hitter_clients_daily(spark: SparkSession, root: str, share: str = "0.01") -> DataFrame:
     """Client addresses with at least ``share`` of a day's requests.
 
     One scan: counts per (date, address) are aggregated map-side, the day
@@ -122,7 +125,11 @@ def heavy_hitter_clients_daily(spark: SparkSession, root: str, share: float = 0.
     per_ip = c.groupBy("date", "remote_ip").agg(_count().alias("est_count"))
     totals = per_ip.groupBy("date").agg(F.sum("est_count").alias("day_total"))
     joined = per_ip.join(totals, "date")
-    return joined.where(F.col("est_count") >= F.col("day_total") * F.lit(share)).select(
+    # exact threshold in integers (share = num / den): a client with exactly
+    # the share must be kept, which floating point can miss
+    ratio = Fraction(Decimal(share))
+    keep = F.col("est_count") * ratio.denominator >= F.col("day_total") * ratio.numerator
+    return joined.where(keep).select(
         "date", "remote_ip", "est_count", "day_total")
 
 
