@@ -146,9 +146,3 @@ def automated_client_classifier(spark: SparkSession, root: str, seed: int = 7) -
     clients = cut_lineage(labelled_clients(t))
     model = train_classifier(clients, seed)
     return score_clients(model, clients)
-
-
-__all__ = [
-    "FEATURES", "automated_client_classifier", "client_features",
-    "hourly_volume_forecast", "labelled_clients", "score_clients", "train_classifier",
-]

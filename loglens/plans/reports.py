@@ -23,7 +23,7 @@ from loglens.schema import REQUEST_COLUMNS, TYPED_REQUEST_SCHEMA
 from loglens.sinks.csv import read_csv_report, write_csv_report
 from loglens.sinks.tables import run_folder
 from loglens.sources.lines import well_formed_requests
-from loglens.sources.ranges import format_hour_key, lookback_days, lookback_hours, parse_hour_key
+from loglens.sources.ranges import lookback_days, lookback_hours, parse_hour_key
 from loglens.sources.tables import LogTables
 
 HOURLY_COUNTS_SCHEMA = T.StructType([
@@ -145,7 +145,7 @@ def login_audit_report(spark: SparkSession, root: str, start: str | None = None,
     return _publish(out, path, TYPED_REQUEST_SCHEMA, time_order())
 
 
-def _archive_end(lines: DataFrame) -> datetime | None:
+def archive_end(lines: DataFrame) -> datetime | None:
     _, hi = key_bounds(lines)
     return parse_hour_key(hi) + timedelta(hours=1) if hi else None
 
@@ -163,7 +163,7 @@ def hourly_host_counts_report(spark: SparkSession, root: str, hours: int | None
     ``hours`` reaches back to the oldest file."""
     t = LogTables(spark, root)
     if now is None:
-        now = _archive_end(t.log_lines) or datetime.now()
+        now = archive_end(t.log_lines) or datetime.now()
     if hours is None:
         lo, _ = key_bounds(t.log_lines)
         first = parse_hour_key(lo) if lo else now - timedelta(hours=1)
@@ -185,7 +185,7 @@ def daily_host_counts_report(spark: SparkSession, root: str, days: int | None =
     the day count covering the whole archive."""
     t = LogTables(spark, root)
     if now is None:
-        now = _archive_end(t.log_lines) or datetime.now()
+        now = archive_end(t.log_lines) or datetime.now()
     if days is None:
         lo, _ = key_bounds(t.log_lines)
         anchor = (datetime(start_date.year, start_date.month, start_date.day) if start_date
@@ -211,15 +211,3 @@ def export_csv_report(spark: SparkSession, root: str, output: str | None = None)
     path = output or _default_report_path(spark, "daily_host_counts_export")
     order = [F.desc("date"), F.desc("request_count"), F.asc("host")]
     return _publish(counts, path, DAILY_COUNTS_SCHEMA, order)
-
-
-__all__ = [
-    "daily_host_counts_report",
-    "export_csv_report",
-    "format_hour_key",
-    "host_requests_report",
-    "hourly_host_counts_report",
-    "ip_requests_report",
-    "login_audit_path",
-    "login_audit_report",
-]

@@ -13,7 +13,6 @@ from loglens.functions.text import canonical_host, normalised_login_path
 from loglens.functions.time import add_hours, date_of, epoch_seconds, hour_key_start, hour_of
 from loglens.operators import noise
 from loglens.operators.lookup import bounded_broadcast
-from loglens.operators.ranking import top_k
 from loglens.schema import REQUEST_COLUMNS
 from loglens.sources.lines import select_hour_range
 from loglens.sources.tables import LogTables

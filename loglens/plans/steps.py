@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from loglens.functions.time import date_of, hour_of
 from loglens.operators import noise
 from loglens.operators.lookup import bounded_broadcast, distinct_values
-from loglens.plans.lines import key_bounds, readable_keys
-from loglens.plans.reports import _archive_end, time_order
+from loglens.plans.lines import readable_keys
+from loglens.plans.reports import archive_end, time_order
 from loglens.schema import REQUEST_COLUMNS
 from loglens.sources.lines import file_hour_key, parse_log_lines, select_hour_range, well_formed_requests
 from loglens.sources.ranges import lookback_days, lookback_hours
@@ -59,7 +59,7 @@ def scan_lookback_hours(spark: SparkSession, root: str, hours: int = 24,
     """Typed requests of the ``hours`` complete hours before ``now``
     (default: the end of the newest file's hour)."""
     t = LogTables(spark, root)
-    now = now or _archive_end(t.log_lines) or datetime.now()
+    now = now or archive_end(t.log_lines) or datetime.now()
     start, end = lookback_hours(hours, now)
     return well_formed_requests(t.log_lines, start, end)
 
@@ -69,7 +69,7 @@ def scan_lookback_days(spark: SparkSession, root: str, days: int = 1,
     """Typed requests of ``days`` x 24 hours back from ``start_date``'s
     midnight or from ``now`` (default: the end of the newest file's hour)."""
     t = LogTables(spark, root)
-    now = now or _archive_end(t.log_lines) or datetime.now()
+    now = now or archive_end(t.log_lines) or datetime.now()
     start, end = lookback_days(days, now, start_date)
     return well_formed_requests(t.log_lines, start, end)
 
@@ -178,6 +178,3 @@ def sort_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     from loglens.plans.requests import daily_host_counts
 
     return daily_host_counts(spark, root)
-
-
-__all__ = ["key_bounds"]
