@@ -15,12 +15,14 @@ OUTPUT_DIR_CONF = "loglens.output.dir"
 def output_root(spark: SparkSession) -> str | None:
     """Where jobs write by default: ``loglens.output.dir`` if set, else a
     ``loglens`` folder inside ``spark.checkpoint.dir`` (the shared folder a
-    cluster names for durable intermediate data); None when neither is
-    configured."""
+    cluster names for durable intermediate data), else one inside the
+    session's table warehouse (``spark.sql.warehouse.dir``)."""
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
     ck = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not ck:
+        ck = spark.conf.get("spark.sql.warehouse.dir", None)
     return f"{ck.rstrip('/')}/loglens" if ck else None
 
 
