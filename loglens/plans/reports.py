@@ -72,15 +72,14 @@ def host_requests_report(spark: SparkSession, root: str, start: str | None = Non
                          output: str | None = None, single_file: bool = True) -> DataFrame:
     """All non-noise requests to one exact host in an hour range, as one
     CSV file (row order free; ``single_file=False`` writes a folder of part
-    files in parallel for very large extracts). Defaults: every file, and
-    the host of the first audited login URL (by report name)."""
+    files in parallel for very large extracts). Defaults: every file, the
+    busiest host."""
     t = LogTables(spark, root)
     start, end = _range(t.log_lines, start, end)
     rows = noise.exclude_noise(well_formed_requests(t.log_lines, start, end),
                                t.scanner_addresses, t.monitor_agents)
     if host is None:
-        first = t.audited_endpoints.orderBy("report_name").select("host").first()
-        host = first[0] if first else None
+        host = _busiest(rows, "host")
     out = rows.where(F.col("host") == F.lit(host)).select(*REQUEST_COLUMNS)
     path = output or _default_report_path(spark, f"host_requests_{start}_{end}")
     return _publish(out, path, TYPED_REQUEST_SCHEMA, single_file=single_file)
