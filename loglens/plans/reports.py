@@ -161,12 +161,14 @@ def hourly_host_counts_report(spark: SparkSession, root: str, hours: int | None
     CSV file. Defaults: ``now`` is the end of the newest file's hour and
     ``hours`` reaches back to the oldest file."""
     t = LogTables(spark, root)
-    if now is None:
-        now = archive_end(t.log_lines) or datetime.now()
-    if hours is None:
-        lo, _ = key_bounds(t.log_lines)
-        first = parse_hour_key(lo) if lo else now - timedelta(hours=1)
-        hours = max(1, int((now.replace(minute=0, second=0, microsecond=0) - first).total_seconds() // 3600))
+    if now is None or hours is None:
+        lo, hi = key_bounds(t.log_lines)
+        if now is None:
+            now = parse_hour_key(hi) + timedelta(hours=1) if hi else datetime.now()
+        if hours is None:
+            first = parse_hour_key(lo) if lo else now - timedelta(hours=1)
+            anchor = now.replace(minute=0, second=0, microsecond=0)
+            hours = max(1, int((anchor - first).total_seconds() // 3600))
     start, end = lookback_hours(hours, now)
     c = _counted(t, start, end)
     counts = c.groupBy(date_of("timestamp").alias("date"), hour_of("timestamp").alias("hour"),
@@ -183,14 +185,15 @@ def daily_host_counts_report(spark: SparkSession, root: str, days: int | None =
     host first, as one CSV file. Defaults as for the hourly report, with
     the day count covering the whole archive."""
     t = LogTables(spark, root)
-    if now is None:
-        now = archive_end(t.log_lines) or datetime.now()
-    if days is None:
-        lo, _ = key_bounds(t.log_lines)
-        anchor = (datetime(start_date.year, start_date.month, start_date.day) if start_date
-                  else now.replace(minute=0, second=0, microsecond=0))
-        first = parse_hour_key(lo) if lo else anchor - timedelta(hours=24)
-        days = max(1, -(-int((anchor - first).total_seconds() // 3600) // 24))
+    if now is None or days is None:
+        lo, hi = key_bounds(t.log_lines)
+        if now is None:
+            now = parse_hour_key(hi) + timedelta(hours=1) if hi else datetime.now()
+        if days is None:
+            anchor = (datetime(start_date.year, start_date.month, start_date.day) if start_date
+                      else now.replace(minute=0, second=0, microsecond=0))
+            first = parse_hour_key(lo) if lo else anchor - timedelta(hours=24)
+            days = max(1, -(-int((anchor - first).total_seconds() // 3600) // 24))
     start, end = lookback_days(days, now, start_date)
     c = _counted(t, start, end)
     counts = c.groupBy(date_of("timestamp").alias("date"), "host").agg(
