@@ -112,12 +112,16 @@ def malformed_line_quarantine(spark: SparkSession, root: str, start: str | None
     file and exact text instead of being dropped silently. Each non-blank
     line of a read file is either loaded or quarantined, never both.
 
-    With an ``output`` folder the quarantine table is written (and read
-    back); the loaded side is :func:`load_access_log`.
+    When writing (to ``output``, default a new run folder), the quarantine
+    goes to ``<output>/quarantine`` and the well-formed lines are loaded as
+    :func:`load_access_log` does into ``<output>/requests``, partitioned by
+    file hour; the quarantine table is returned.
     """
-    bad = quarantined_lines(LogTables(spark, root).log_lines, start, end)
+    lines = LogTables(spark, root).log_lines
+    bad = quarantined_lines(lines, start, end)
     target = output or run_folder(spark, "malformed_line_quarantine")
     if target is None:
         return bad
-    bad.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    bad.write.mode("errorifexists").parquet(f"{target}/quarantine")
+    write_partitioned(well_formed_requests(lines, start, end), f"{target}/requests", "file_hour")
+    return spark.read.parquet(f"{target}/quarantine")

@@ -168,3 +168,16 @@ def test_pathological_lines_do_not_fail_the_job(spark):
     assert got[0]["params"] == "x" * 300_000
     assert got[4]["params"] == "a,b,"
     assert got[5]["params"] == '"' * 50_000
+
+
+def test_quarantine_job_writes_both_tables(spark, tables_root, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    out = os.path.join(scratch, "q")
+    bad = line_jobs.malformed_line_quarantine(spark, tables_root, output=out)
+    loaded = spark.read.parquet(os.path.join(out, "requests"))
+    lines = spark.read.parquet(os.path.join(tables_root, "log_lines.parquet"))
+    readable_non_blank = lines.where((F.col("line") != "") & file_hour_key("file_name").isNotNull())
+    assert bad.count() + loaded.count() == readable_non_blank.count()
