@@ -84,19 +84,23 @@ def missing_log_hours(spark: SparkSession, root: str, start: str | None = None,
 
 
 def load_access_log(spark: SparkSession, root: str, start: str | None = None,
-                    end: str | None = None, output: str | None = None) -> DataFrame:
+                    end: str | None = None, output: str | None = None,
+                    write: bool = True) -> DataFrame:
     """Typed requests of the well-formed lines of the readable files in
     ``[start, end]`` (default: every file); malformed lines dropped.
 
-    With an ``output`` folder the table is also written, partitioned by the
-    file's hour key, and the written table is returned.
+    The typed request table is written, partitioned by the file's hour key,
+    to ``output`` (default: a new run folder under the output root) and the
+    written table is returned; ``write=False`` returns the rows without
+    writing.
     """
     rows = well_formed_requests(LogTables(spark, root).log_lines, start, end)
-    if output is None:
+    target = (output or run_folder(spark, "access_requests")) if write else None
+    if target is None:
         return rows.select(*REQUEST_COLUMNS)
-    write_partitioned(rows, output, "file_hour")
+    write_partitioned(rows, target, "file_hour")
     stored = T.StructType(TYPED_REQUEST_SCHEMA.fields + [T.StructField("file_hour", T.StringType())])
-    return spark.read.schema(stored).parquet(output).select(*REQUEST_COLUMNS)
+    return spark.read.schema(stored).parquet(target).select(*REQUEST_COLUMNS)
 
 
 def quarantined_lines(lines: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:

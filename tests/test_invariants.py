@@ -19,7 +19,7 @@ def test_adjacent_ranges_add_up(spark, tables_root):
     left_end, right_start = format_hour_key(mid), format_hour_key(mid + timedelta(hours=1))
 
     def rows(start, end):
-        return Counter(tuple(r) for r in load_access_log(spark, tables_root, start, end).collect())
+        return Counter(tuple(r) for r in load_access_log(spark, tables_root, start, end, write=False).collect())
 
     assert rows(lo, left_end) + rows(right_start, hi) == rows(lo, hi)
 

@@ -134,7 +134,7 @@ def test_well_formed_requests_selects_files_by_range(spark):
 def test_loaded_and_quarantined_partition_the_non_blank_lines(spark, tables_root):
     from loglens.sources.tables import LogTables
 
-    loaded = line_jobs.load_access_log(spark, tables_root).count()
+    loaded = line_jobs.load_access_log(spark, tables_root, write=False).count()
     quarantined = line_jobs.quarantined_lines(LogTables(spark, tables_root).log_lines).count()
     inv = line_jobs.log_file_inventory(spark, tables_root, output=None)
     readable = inv.where("readable").groupBy().sum("well_formed_lines", "malformed_lines").first()
@@ -181,3 +181,16 @@ def test_quarantine_job_writes_both_tables(spark, tables_root, scratch):
     lines = spark.read.parquet(os.path.join(tables_root, "log_lines.parquet"))
     readable_non_blank = lines.where((F.col("line") != "") & file_hour_key("file_name").isNotNull())
     assert bad.count() + loaded.count() == readable_non_blank.count()
+
+
+def test_load_writes_a_table_partitioned_by_file_hour(spark, tables_root, scratch):
+    import os
+
+    out = os.path.join(scratch, "requests")
+    written = line_jobs.load_access_log(spark, tables_root, output=out)
+    hours = {d.split("=", 1)[1] for d in os.listdir(out) if d.startswith("file_hour=")}
+    assert hours and all(len(h) == 10 and h.isdigit() for h in hours)
+    direct = line_jobs.load_access_log(spark, tables_root, write=False)
+    from conftest import normalise, rows_of
+
+    assert normalise(rows_of(written)) == normalise(rows_of(direct))

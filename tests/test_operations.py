@@ -62,7 +62,7 @@ def test_hourly_upsert_reloads_without_duplicates(spark, tables_root, scratch):
     resumed_rows = rows_of(resumed.select(*cols))
     reloaded = operations.access_log_hourly_upsert(spark, tables_root, table, start=keys[0], end=mid,
                                                    reload=True)
-    want = normalise(rows_of(lines.load_access_log(spark, tables_root)))
+    want = normalise(rows_of(lines.load_access_log(spark, tables_root, write=False)))
     assert normalise(resumed_rows) == want
     assert normalise(rows_of(reloaded.select(*cols))) == want
 
@@ -78,7 +78,7 @@ def test_counts_merge_twice_counts_once(spark, tables_root, scratch):
     full = rows_of(operations.hourly_counts_merge(spark, tables_root, table=None))
     assert normalise(final) == normalise(again) == normalise(full)
     total = sum(r[3] for r in final)
-    loaded = lines.load_access_log(spark, tables_root)
+    loaded = lines.load_access_log(spark, tables_root, write=False)
     assert total <= loaded.count()
 
 

@@ -36,7 +36,7 @@ def test_no_python_in_plan(spark, root, job):
 def test_hour_range_reaches_the_scan(spark, root):
     plan = physical(requests.hour_range_extract(spark, root, "2026030300", "2026030323"))
     assert "PushedFilters: [IsNotNull(file_hour), GreaterThanOrEqual(file_hour,2026030300)" in plan
-    plan = physical(lines.load_access_log(spark, root, "2026030300", "2026030323"))
+    plan = physical(lines.load_access_log(spark, root, "2026030300", "2026030323", write=False))
     assert "GreaterThanOrEqual(file_name,2026030300)" in plan
 
 
