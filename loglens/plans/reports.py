@@ -122,6 +122,16 @@ def login_audit_rows(t: LogTables, report_name: str, start: str | None, end: str
     return hits.select(*REQUEST_COLUMNS)
 
 
+def publish_login_audit(spark: SparkSession, root: str, start: str, end: str, report_name: str,
+                        publish_root: str) -> str:
+    """Publish the login audit of ``report_name`` for ``[start, end]`` as
+    ``<publish_root>/<report>/<report>_<start>_<end>.csv`` (replacing an
+    earlier run of the range) and return the published path."""
+    rows = login_audit_rows(LogTables(spark, root), report_name, start, end)
+    return write_csv_report(rows, login_audit_path(publish_root, report_name, start, end),
+                            order_by=time_order())
+
+
 def login_audit_report(spark: SparkSession, root: str, start: str | None = None,
                        end: str | None = None, report_name: str | None = None,
                        publish_root: str | None = None) -> DataFrame:
@@ -135,13 +145,11 @@ def login_audit_report(spark: SparkSession, root: str, start: str | None = None,
     if report_name is None:
         first = t.audited_endpoints.select(F.min("report_name")).first()
         report_name = first[0] if first else None
-    out = login_audit_rows(t, report_name, start, end)
+    publish_root = publish_root or run_folder(spark, "published")
     if publish_root is None:
-        folder = run_folder(spark, "published")
-        path = login_audit_path(folder, report_name, start, end) if folder else None
-    else:
-        path = login_audit_path(publish_root, report_name, start, end)
-    return _publish(out, path, TYPED_REQUEST_SCHEMA, time_order())
+        return login_audit_rows(t, report_name, start, end).orderBy(*time_order())
+    path = publish_login_audit(spark, root, start, end, report_name, publish_root)
+    return read_csv_report(spark, path, TYPED_REQUEST_SCHEMA)
 
 
 def archive_end(lines: DataFrame) -> datetime | None:

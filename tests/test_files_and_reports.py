@@ -166,3 +166,10 @@ def test_large_extract_as_ordered_part_files(spark, scratch):
         assert lines[0] == "n"
         values += [int(v) for v in lines[1:]]
     assert values == list(range(3000))
+
+
+def test_publish_login_audit_returns_its_path(spark, tables_root, scratch):
+    path = reports.publish_login_audit(spark, tables_root, "2026030300", "2026030323",
+                                       "payroll_logins", scratch)
+    assert path == os.path.join(scratch, "payroll_logins", "payroll_logins_2026030300_2026030323.csv")
+    assert open(path, "rb").read().startswith(b"timestamp,remote_ip,host,path,")
