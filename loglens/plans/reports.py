@@ -1,7 +1,8 @@
 """The CSV reports: extracts, the published login audit and count reports.
 
-Each report reads the hourly files of an hour range (selected by file, not
-by request time), drops malformed lines, normalises time, filters, and
+Each report reads the hourly files of an hour range (the ``log_lines``
+table, or with ``archive`` the raw hourly CSV files themselves), selected
+by file and not by request time, drops malformed lines, normalises time, filters, and
 writes one CSV file in the report dialect. The functions return the rows
 of the written file read back with the report's schema; when no output
 location is known they return the rows without writing.
@@ -41,6 +42,17 @@ def time_order() -> list:
     return [F.asc_nulls_first(c) for c in REQUEST_COLUMNS]
 
 
+def _lines(spark: SparkSession, t: LogTables, archive: str | None, start: str | None = None,
+           end: str | None = None) -> DataFrame:
+    """The raw lines to report on: the hourly CSV files under ``archive``
+    when given (any Hadoop URI), else the ``log_lines`` table."""
+    if archive is None:
+        return t.log_lines
+    from loglens.sources.files import read_log_lines
+
+    return read_log_lines(spark, archive, start, end)
+
+
 def _range(lines: DataFrame, start: str | None, end: str | None) -> tuple[str | None, str | None]:
     if start is None or end is None:
         lo, hi = key_bounds(lines)
@@ -69,14 +81,16 @@ def _busiest(df: DataFrame, column: str) -> str | None:
 
 def host_requests_report(spark: SparkSession, root: str, start: str | None = None,
                          end: str | None = None, host: str | None = None,
-                         output: str | None = None, single_file: bool = True) -> DataFrame:
+                         output: str | None = None, single_file: bool = True,
+                         archive: str | None = None) -> DataFrame:
     """All non-noise requests to one exact host in an hour range, as one
     CSV file (row order free; ``single_file=False`` writes a folder of part
     files in parallel for very large extracts). Defaults: every file, the
     busiest host."""
     t = LogTables(spark, root)
-    start, end = _range(t.log_lines, start, end)
-    rows = noise.exclude_noise(well_formed_requests(t.log_lines, start, end),
+    lines = _lines(spark, t, archive, start, end)
+    start, end = _range(lines, start, end)
+    rows = noise.exclude_noise(well_formed_requests(lines, start, end),
                                t.scanner_addresses, t.monitor_agents)
     if host is None:
         host = _busiest(rows, "host")
@@ -88,14 +102,15 @@ def host_requests_report(spark: SparkSession, root: str, start: str | None = Non
 def ip_requests_report(spark: SparkSession, root: str, start: str | None = None,
                        end: str | None = None, ip: str | None = None,
                        output: str | None = None, preview: bool = False,
-                       single_file: bool = True) -> DataFrame:
+                       single_file: bool = True, archive: str | None = None) -> DataFrame:
     """All non-noise requests from one client address (exact text) in an
     hour range, in time order, as one CSV file. NULL hosts are kept; asking
     for a scanner's address returns nothing. ``preview`` prints the first
     20 rows of that order. Defaults: every file, the busiest address."""
     t = LogTables(spark, root)
-    start, end = _range(t.log_lines, start, end)
-    rows = noise.exclude_noise(well_formed_requests(t.log_lines, start, end),
+    lines = _lines(spark, t, archive, start, end)
+    start, end = _range(lines, start, end)
+    rows = noise.exclude_noise(well_formed_requests(lines, start, end),
                                t.scanner_addresses, t.monitor_agents)
     if ip is None:
         ip = _busiest(rows, "remote_ip")
@@ -112,43 +127,46 @@ def login_audit_path(publish_root: str, report_name: str, start: str, end: str)
     return f"{publish_root.rstrip('/')}/{report_name}/{report_name}_{start}_{end}.csv"
 
 
-def login_audit_rows(t: LogTables, report_name: str, start: str | None, end: str | None) -> DataFrame:
+def login_audit_rows(t: LogTables, report_name: str, start: str | None, end: str | None,
+                     lines: DataFrame | None = None) -> DataFrame:
     """Every well-formed request to the audited URL of ``report_name``
     (exact host and path), noise included."""
     ep = bounded_broadcast(t.audited_endpoints.where(F.col("report_name") == F.lit(report_name))
                            .select(F.col("host").alias("_h"), F.col("path").alias("_p")))
-    rows = well_formed_requests(t.log_lines, start, end)
+    rows = well_formed_requests(t.log_lines if lines is None else lines, start, end)
     hits = rows.join(ep, (rows["host"] == ep["_h"]) & (rows["path"] == ep["_p"]), "left_semi")
     return hits.select(*REQUEST_COLUMNS)
 
 
 def publish_login_audit(spark: SparkSession, root: str, start: str, end: str, report_name: str,
-                        publish_root: str) -> str:
+                        publish_root: str, archive: str | None = None) -> str:
     """Publish the login audit of ``report_name`` for ``[start, end]`` as
     ``<publish_root>/<report>/<report>_<start>_<end>.csv`` (replacing an
     earlier run of the range) and return the published path."""
-    rows = login_audit_rows(LogTables(spark, root), report_name, start, end)
+    t = LogTables(spark, root)
+    rows = login_audit_rows(t, report_name, start, end, _lines(spark, t, archive, start, end))
     return write_csv_report(rows, login_audit_path(publish_root, report_name, start, end),
                             order_by=time_order())
 
 
 def login_audit_report(spark: SparkSession, root: str, start: str | None = None,
                        end: str | None = None, report_name: str | None = None,
-                       publish_root: str | None = None) -> DataFrame:
+                       publish_root: str | None = None, archive: str | None = None) -> DataFrame:
     """Every request to one audited login URL in an hour range, noise
     included, in time order, published as
     ``<report>/<report>_<start>_<end>.csv`` under ``publish_root``; a rerun
     of the range replaces that file. Defaults: every file, the first
     audited report by name, the output root."""
     t = LogTables(spark, root)
-    start, end = _range(t.log_lines, start, end)
+    start, end = _range(_lines(spark, t, archive, start, end), start, end)
     if report_name is None:
         first = t.audited_endpoints.select(F.min("report_name")).first()
         report_name = first[0] if first else None
     publish_root = publish_root or run_folder(spark, "published")
     if publish_root is None:
-        return login_audit_rows(t, report_name, start, end).orderBy(*time_order())
-    path = publish_login_audit(spark, root, start, end, report_name, publish_root)
+        return login_audit_rows(t, report_name, start, end,
+                                _lines(spark, t, archive, start, end)).orderBy(*time_order())
+    path = publish_login_audit(spark, root, start, end, report_name, publish_root, archive)
     return read_csv_report(spark, path, TYPED_REQUEST_SCHEMA)
 
 
@@ -157,20 +175,22 @@ def archive_end(lines: DataFrame) -> datetime | None:
     return parse_hour_key(hi) + timedelta(hours=1) if hi else None
 
 
-def _counted(t: LogTables, start: str, end: str) -> DataFrame:
-    rows = well_formed_requests(t.log_lines, start, end).where(F.col("timestamp").isNotNull())
+def _counted(t: LogTables, start: str, end: str, lines: DataFrame) -> DataFrame:
+    rows = well_formed_requests(lines, start, end).where(F.col("timestamp").isNotNull())
     return noise.exclude_noise_and_junk_hosts(rows, t.scanner_addresses, t.monitor_agents)
 
 
 def hourly_host_counts_report(spark: SparkSession, root: str, hours: int | None = None,
-                              now: datetime | None = None, output: str | None = None) -> DataFrame:
+                              now: datetime | None = None, output: str | None = None,
+                              archive: str | None = None) -> DataFrame:
     """Requests per date, hour and exact host over the last ``hours``
     complete hours before ``now``, sorted by date, hour and host, as one
     CSV file. Defaults: ``now`` is the end of the newest file's hour and
     ``hours`` reaches back to the oldest file."""
     t = LogTables(spark, root)
+    lines = _lines(spark, t, archive)
     if now is None or hours is None:
-        lo, hi = key_bounds(t.log_lines)
+        lo, hi = key_bounds(lines)
         if now is None:
             now = parse_hour_key(hi) + timedelta(hours=1) if hi else datetime.now()
         if hours is None:
@@ -178,7 +198,7 @@ def hourly_host_counts_report(spark: SparkSession, root: str, hours: int | None
             anchor = now.replace(minute=0, second=0, microsecond=0)
             hours = max(1, int((anchor - first).total_seconds() // 3600))
     start, end = lookback_hours(hours, now)
-    c = _counted(t, start, end)
+    c = _counted(t, start, end, lines)
     counts = c.groupBy(date_of("timestamp").alias("date"), hour_of("timestamp").alias("hour"),
                        "host").agg(F.count(F.lit(1)).alias("count"))
     path = output or _default_report_path(spark, f"hourly_host_counts_{start}_{end}")
@@ -187,14 +207,15 @@ def hourly_host_counts_report(spark: SparkSession, root: str, hours: int | None
 
 def daily_host_counts_report(spark: SparkSession, root: str, days: int | None = None,
                              start_date: date | None = None, now: datetime | None = None,
-                             output: str | None = None) -> DataFrame:
+                             output: str | None = None, archive: str | None = None) -> DataFrame:
     """Requests per date and exact host over ``days`` x 24 hours back from
     midnight of ``start_date`` (or from ``now``), newest day and busiest
     host first, as one CSV file. Defaults as for the hourly report, with
     the day count covering the whole archive."""
     t = LogTables(spark, root)
+    lines = _lines(spark, t, archive)
     if now is None or days is None:
-        lo, hi = key_bounds(t.log_lines)
+        lo, hi = key_bounds(lines)
         if now is None:
             now = parse_hour_key(hi) + timedelta(hours=1) if hi else datetime.now()
         if days is None:
@@ -203,7 +224,7 @@ def daily_host_counts_report(spark: SparkSession, root: str, days: int | None =
             first = parse_hour_key(lo) if lo else anchor - timedelta(hours=24)
             days = max(1, -(-int((anchor - first).total_seconds() // 3600) // 24))
     start, end = lookback_days(days, now, start_date)
-    c = _counted(t, start, end)
+    c = _counted(t, start, end, lines)
     counts = c.groupBy(date_of("timestamp").alias("date"), "host").agg(
         F.count(F.lit(1)).alias("request_count"))
     path = output or _default_report_path(spark, f"daily_host_counts_{start}_{end}")

@@ -173,3 +173,38 @@ def test_publish_login_audit_returns_its_path(spark, tables_root, scratch):
                                        "payroll_logins", scratch)
     assert path == os.path.join(scratch, "payroll_logins", "payroll_logins_2026030300_2026030323.csv")
     assert open(path, "rb").read().startswith(b"timestamp,remote_ip,host,path,")
+
+
+def test_reports_from_raw_hourly_files_equal_reports_from_the_table(spark, tables_root, scratch):
+    from loglens.sources.tables import LogTables
+
+    archive = os.path.join(scratch, "archive-files")
+    os.makedirs(archive)
+    by_file: dict[str, list[str]] = {}
+    for r in LogTables(spark, tables_root).log_lines.orderBy("line_id").collect():
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    for name, lines in by_file.items():
+        with open(os.path.join(archive, name), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    now = datetime(2026, 3, 16, 0, 0)
+    cases = [
+        lambda **kw: reports.host_requests_report(spark, tables_root, **kw),
+        lambda **kw: reports.ip_requests_report(spark, tables_root, **kw),
+        lambda **kw: reports.hourly_host_counts_report(spark, tables_root, hours=400, now=now, **kw),
+        lambda **kw: reports.daily_host_counts_report(spark, tables_root, days=16, now=now, **kw),
+    ]
+    for i, run in enumerate(cases):
+        from_table = rows_of_list(run(output=os.path.join(scratch, f"t{i}.csv")))
+        from_files = rows_of_list(run(output=os.path.join(scratch, f"f{i}.csv"), archive=archive))
+        assert from_files == from_table and from_table
+    audit_t = reports.login_audit_report(spark, tables_root, "2026030200", "2026031523", "payroll_logins",
+                                         os.path.join(scratch, "pt")).collect()
+    audit_f = reports.login_audit_report(spark, tables_root, "2026030200", "2026031523", "payroll_logins",
+                                         os.path.join(scratch, "pf"), archive=archive).collect()
+    assert audit_f == audit_t and audit_t
+
+
+def rows_of_list(df):
+    from collections import Counter
+
+    return Counter(tuple(r) for r in df.collect())
