@@ -89,13 +89,12 @@ def host_requests_report(spark: SparkSession, root: str, start: str | None = Non
     busiest host."""
     t = LogTables(spark, root)
     lines = _lines(spark, t, archive, start, end)
-    start, end = _range(lines, start, end)
     rows = noise.exclude_noise(well_formed_requests(lines, start, end),
                                t.scanner_addresses, t.monitor_agents)
     if host is None:
         host = _busiest(rows, "host")
     out = rows.where(F.col("host") == F.lit(host)).select(*REQUEST_COLUMNS)
-    path = output or _default_report_path(spark, f"host_requests_{start}_{end}")
+    path = output or _default_report_path(spark, f"host_requests_{start or 'first'}_{end or 'last'}")
     return _publish(out, path, TYPED_REQUEST_SCHEMA, single_file=single_file)
 
 
@@ -109,7 +108,6 @@ def ip_requests_report(spark: SparkSession, root: str, start: str | None = None,
     20 rows of that order. Defaults: every file, the busiest address."""
     t = LogTables(spark, root)
     lines = _lines(spark, t, archive, start, end)
-    start, end = _range(lines, start, end)
     rows = noise.exclude_noise(well_formed_requests(lines, start, end),
                                t.scanner_addresses, t.monitor_agents)
     if ip is None:
@@ -117,7 +115,7 @@ def ip_requests_report(spark: SparkSession, root: str, start: str | None = None,
     out = rows.where(F.col("remote_ip") == F.lit(ip)).select(*REQUEST_COLUMNS)
     if preview:
         out.orderBy(*time_order()).limit(20).show(20, truncate=False)
-    path = output or _default_report_path(spark, f"ip_requests_{start}_{end}")
+    path = output or _default_report_path(spark, f"ip_requests_{start or 'first'}_{end or 'last'}")
     return _publish(out, path, TYPED_REQUEST_SCHEMA, time_order(), single_file)
 
 
