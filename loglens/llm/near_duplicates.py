@@ -8,10 +8,11 @@ candidates, and a link is confirmed on the full shingle sets. Linked documents
 form groups.
 
 Documents with equal sets are reduced to one before banding. In a bucket, every
-document is first compared with the bucket's most similar centre only. Buckets
+document is first compared with the most central one only. Buckets
 whose documents that leaves in more than one group are then compared across
-the groups, so no candidate link between groups goes untested, while large
-groups of similar texts never turn into all their pairs.
+the groups, except where a document has too many shingles of its own to be
+linked at all. So no candidate link between groups goes untested, while large
+groups of similar texts do not turn into all their pairs.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ from loglens.operators.lineage import Intermediates
 SHINGLE = 5
 #: Similarity in percent from which documents are linked.
 LEAST_SIMILAR = 75
-#: 200 values in 40 bands: documents at the least similarity miss each other in all bands once in 50,000 times.
-PERMUTATIONS, BAND = 100, 5
-#: Candidates that differ in more of the 128 sketch bits are not compared in full; at the least similarity 16 differ on average and 5 standard deviations more are 35.
-MOST_BITS = 35
+#: The two values of each permutation, and those of the first BANDED that form bands. 200 values in 40 bands: documents at the least similarity miss each other in all bands once in 50,000 times.
+PERMUTATIONS, BANDED, BAND = 192, 100, 5
+#: One bit of every value is a sketch. Candidates that differ in more of its 384 bits are not compared in full; at the least similarity 48 differ on average, and more than 74 once in 30,000 times.
+SKETCH, MOST_BITS = tuple(f"bits_{k}" for k in range(2 * PERMUTATIONS // 64)), 74
 #: Shingles whose signature values are computed at once.
 CHUNK = 4096
 _FACTORS = (mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -69,15 +70,16 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):
             sets = list(_shingle_sets(part["text"]))
             signatures = np.stack([_signature(s) for s in sets]).astype(np.uint64)
-            bands = np.zeros((len(sets), 2 * PERMUTATIONS // BAND), np.uint64) + np.arange(2 * PERMUTATIONS // BAND, dtype=np.uint64)
+            banded = np.concatenate([signatures[:, :BANDED], signatures[:, PERMUTATIONS : PERMUTATIONS + BANDED]], axis=1)
+            bands = np.zeros((len(sets), 2 * BANDED // BAND), np.uint64) + np.arange(2 * BANDED // BAND, dtype=np.uint64)
             for k in range(BAND):
-                bands = mix(bands + signatures[:, k::BAND])
-            bits = np.packbits((mix(signatures[:, PERMUTATIONS - 64 : PERMUTATIONS + 64]) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+                bands = mix(bands + banded[:, k::BAND])
+            bits = np.packbits((mix(signatures) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
             size = bands.shape[1]
             yield pa.record_batch({
                 "doc_id": part["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                "bits_a": bits[:, 0], "bits_b": bits[:, 1],
+                **{name: bits[:, k] for k, name in enumerate(SKETCH)},
                 "bands": pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, size, dtype=np.int32)), pa.array(bands.view(np.int64).ravel())),
             })
 
@@ -93,7 +95,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and sketches leave it possible that two documents are linked."""
-    differ = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in ("bits_a", "bits_b")), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in SKETCH), F.lit(0))
     small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
     return (100 * small >= LEAST_SIMILAR * large) & (differ <= MOST_BITS)
 
@@ -124,19 +126,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     tables = Intermediates(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = tables.save(rows.mapInArrow(_sign, "doc_id long, n_shingles long, digest binary, bits_a long, bits_b long, bands array<long>"))
+    sketch = ", ".join(f"{name} long" for name in SKETCH)
+    signed = tables.save(rows.mapInArrow(_sign, f"doc_id long, n_shingles long, digest binary, {sketch}, bands array<long>"))
     first = lambda c, name: F.first(c).alias(name)
     classes = tables.save(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), first("n_shingles", "n"), first("bits_a", "bits_a"), first("bits_b", "bits_b"), first("bands", "bands"),
+        F.min("doc_id").alias("id"), first("n_shingles", "n"), first("bands", "bands"), *(first(x, x) for x in SKETCH),
     ))
-    one = classes.select("id", "n", "bits_a", "bits_b")
+    one = classes.select("id", "n", *SKETCH)
     keys = classes.select("id", F.explode("bands").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last").select("key", "centre")
+    buckets = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = tables.save(keys.join(buckets, "key"))
     sets = tables.save(rows.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<int>"))
 
-    # First each document and the centre that it shares most buckets with.
-    centres = members.where("id > centre").groupBy("id", "centre").count().groupBy("id").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre"))
+    # First each document and the most central one it shares a bucket with. The text that many are
+    # copies of agrees with most of them in every band, so it is in the largest buckets.
+    central = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    heaviest = F.max(F.struct("weight", -F.col("id")))
+    tops = members.join(central, "id").groupBy("key").agg(heaviest.alias("top"))
+    centres = members.join(tops, "key").groupBy("id").agg((-F.max("top")["col2"]).alias("centre")).where("id != centre")
     near = centres.alias("p").join(one.alias("x"), F.col("p.id") == F.col("x.id")).join(one.alias("y"), F.col("p.centre") == F.col("y.id")).where(_may_link("x", "y"))
     links = tables.save(_confirm(near.select(F.col("p.id").alias("a"), F.col("p.centre").alias("b")), sets))
     groups = _groups(links)
@@ -145,15 +152,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = tables.save(members.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("group", "id").alias("group")))
     sizes = placed.groupBy("key", "group").count()
     mixed = sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed = placed.join(mixed.select("key", "largest"), "key").join(one, "id")
+    mixed_rows = mixed = tables.save(placed.join(mixed.select("key", "largest"), "key"))
+    # What no other of these documents holds bounds how similar a document can be to any of them.
+    shingles = sets.join(mixed.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    own = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    linkable = tables.save(one.join(mixed.select("id").distinct(), "id", "left_semi").join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own").where(100 * F.col("common") >= LEAST_SIMILAR * F.col("n")))
+    mixed = mixed.join(linkable, "id")
     x, y = mixed.where(F.col("group") != F.col("largest")).alias("x"), mixed.alias("y")
     once = (F.col("y.group") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & once & _may_link("x", "y"))
+    most = F.least("x.common", "y.common")
+    enough = 100 * most >= LEAST_SIMILAR * (F.col("x.n") + F.col("y.n") - most)
+    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & once & enough & _may_link("x", "y"))
     across = tables.save(across.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     more = tables.save(_confirm(across, sets))
     if more.limit(1).count():
         groups = _groups(links.union(more))
-    tables.drop(members, sets, placed, across)
+    tables.drop(members, sets, placed, mixed_rows, linkable, across)
 
     named = classes.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("group", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
