@@ -26,7 +26,7 @@ MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 #: Words whose tokens a task remembers; beyond it the memory starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Rows encoded together, to bound a task's memory.
 ROWS = 1000
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
@@ -95,6 +95,8 @@ class Codec:
         plain = [p[1:].replace(MARK, " ") for p in new] if self.by_word else new
         for part, own, reference in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), self.reference.encode(plain), strict=True):
             ids = own.ids
+            if self.by_word and part == MARK:  # a space at a text's end
+                reference = [self.reference.piece_to_id(MARK)]
             self.known[part] = np.array(ids, np.int32).tobytes()
             if ids != reference:
                 self.differing.add(part)
