@@ -92,13 +92,13 @@ def peak_minute_per_host_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_clients_host_daily(spark: SparkSession, root: str,
-                                       relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct client addresses per host and day (HyperLogLog++,
-    mergeable partial sketches) with the exact request count."""
+                                       log2_registers: int = 14) -> DataFrame:
+    """Estimated distinct client addresses per host and day (HyperLogLog
+    sketches, exact for small groups) with the exact request count."""
     c = _clean_with_date(spark, root)
     return c.groupBy("date", "host").agg(
         _count().alias("requests"),
-        F.approx_count_distinct("remote_ip", relative_error).cast("bigint").alias("clients_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("remote_ip", F.lit(log2_registers))).cast("bigint").alias("clients_estimate"),
     )
 
 

@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -23,22 +25,26 @@ from loglens.functions.time import date_of, epoch_seconds, hour_of, hour_start
 from loglens.operators import noise
 from loglens.operators.lineage import cut_lineage
 from loglens.plans.analytics import hourly_counts_dense
+from loglens.sources.ranges import parse_hour_key
 from loglens.sources.tables import LogTables
 
 
 def hourly_volume_forecast(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Forecast of each host's requests for every hour of the day after the
-    last day in the data: the mean count of that hour of day over the last
+    last day whose files are complete: the mean count of that hour of day over the last
     ``days`` days (fewer if the history is shorter), with the number of
     days averaged and the last observed value of that hour."""
     dense = hourly_counts_dense(spark, root).withColumn("date", date_of("hour_start")).withColumn(
         "hour", hour_of("hour_start"))
-    last = dense.agg(F.max("date")).first()[0]
+    newest = LogTables(spark, root).access_requests.agg(F.max("file_hour")).first()[0]
+    last = None
+    if newest is not None:
+        last = (parse_hour_key(newest) + timedelta(hours=1)).date() - timedelta(days=1)
     if last is None:
         return spark.createDataFrame(
             [], "host string, hour_start timestamp_ntz, forecast double, history_days bigint, "
                 "last_count bigint")
-    recent = dense.where(F.col("date") > F.date_sub(F.lit(last), days))
+    recent = dense.where((F.col("date") > F.date_sub(F.lit(last), days)) & (F.col("date") <= F.lit(last)))
     stats = recent.groupBy("host", "hour").agg(
         F.avg("count").alias("forecast"),
         F.count(F.lit(1)).alias("history_days"),

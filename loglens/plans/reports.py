@@ -183,10 +183,12 @@ def hourly_host_counts_report(spark: SparkSession, root: str, hours: int | None
                               archive: str | None = None) -> DataFrame:
     """Requests per date, hour and exact host over the last ``hours``
     complete hours before ``now``, sorted by date, hour and host, as one
-    CSV file. Defaults: ``now`` is the end of the newest file's hour and
-    ``hours`` reaches back to the oldest file."""
+    CSV file. With ``hours``, ``now`` defaults to the clock (the hosts'
+    local time); without, the report covers the whole archive."""
     t = LogTables(spark, root)
     lines = _lines(spark, t, archive)
+    if now is None and hours is not None:
+        now = datetime.now()
     if now is None or hours is None:
         lo, hi = key_bounds(lines)
         if now is None:
@@ -212,6 +214,8 @@ def daily_host_counts_report(spark: SparkSession, root: str, days: int | None =
     the day count covering the whole archive."""
     t = LogTables(spark, root)
     lines = _lines(spark, t, archive)
+    if now is None and days is not None:
+        now = datetime.now()
     if now is None or days is None:
         lo, hi = key_bounds(lines)
         if now is None:

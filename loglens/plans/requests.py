@@ -246,9 +246,9 @@ def scanner_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def monitor_check_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Uptime-monitor checks and failed checks (status NULL or outside
-    200-399) per host, date and hour."""
+def _monitor_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Typed requests of the listed uptime monitors; ``failed`` if the status
+    is NULL or outside 200-399."""
     t = LogTables(spark, root)
     monitors = bounded_broadcast(
         t.monitor_agents.select(F.col("user_agent").alias("_monitor")).distinct()
@@ -256,9 +256,34 @@ def monitor_check_outcomes(spark: SparkSession, root: str) -> DataFrame:
     req = noise.typed(t.access_requests).where(F.col("timestamp").isNotNull())
     checks = req.join(monitors, req["user_agent"] == monitors["_monitor"], "left_semi")
     failed = F.col("status").isNull() | (F.col("status") < 200) | (F.col("status") > 399)
-    return checks.groupBy(
+    return checks.select("host", "timestamp", failed.alias("failed"))
+
+
+def monitor_check_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Uptime-monitor checks and failed checks (status NULL or outside
+    200-399) per host, date and hour."""
+    return _monitor_checks(spark, root).groupBy(
         "host", date_of("timestamp").alias("date"), hour_of("timestamp").alias("hour")
     ).agg(
         F.count(F.lit(1)).alias("checks"),
-        F.count(F.when(failed, 1)).alias("failures"),
+        F.count(F.when(F.col("failed"), 1)).alias("failures"),
+    )
+
+
+def host_failure_streaks_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per host and date: uptime-monitor checks, failed checks, and the length
+    and times of the longest run of failed checks in a row (the earliest of
+    equally long ones). Checks at the same time count failed ones first."""
+    day = ["host", "date"]
+    checks = _monitor_checks(spark, root).withColumn("date", date_of("timestamp"))
+    in_order = Window.partitionBy(*day).orderBy("timestamp", F.desc("failed")).rowsBetween(Window.unboundedPreceding, 0)
+    # Failed checks with as many passed ones before them are one streak.
+    streaks = checks.withColumn("passed", F.count(F.when(~F.col("failed"), 1)).over(in_order)).groupBy(*day, "passed").agg(
+        F.count(F.lit(1)).alias("checks"), F.count(F.when(F.col("failed"), 1)).alias("length"),
+        F.min(F.when(F.col("failed"), F.col("timestamp"))).alias("start"), F.max(F.when(F.col("failed"), F.col("timestamp"))).alias("end"),
+    )
+    longest = F.min_by(F.struct("length", "start", "end"), F.struct(-F.col("length"), "start"))
+    return streaks.groupBy(*day).agg(F.sum("checks").alias("checks"), F.sum("length").alias("failures"), longest.alias("longest")).select(
+        *day, "checks", "failures", F.col("longest.length").alias("longest_streak"),
+        F.col("longest.start").alias("streak_start"), F.col("longest.end").alias("streak_end"),
     )

@@ -44,10 +44,9 @@ def _hadoop_path(spark: SparkSession, path: str):
 def write_csv_report(df: DataFrame, path: str, order_by: list[Column] | None = None,
                      single_file: bool = True) -> str:
     """Write ``df`` as one CSV file at ``path`` (replacing any earlier file)
-    and return ``path``. With ``order_by`` the file keeps that row order:
-    the sort is range-partitioned across the cluster and the sorted
-    partitions are concatenated in order by the one writer a single file
-    needs.
+    and return ``path``. With ``order_by`` the file has that row order:
+    the one writer a single file needs sorts its rows, on disk if they do
+    not fit in memory.
 
     For extracts too large for one writer, ``single_file=False`` writes a
     new folder ``path`` of part files instead, one per sorted range, each
@@ -60,10 +59,12 @@ def write_csv_report(df: DataFrame, path: str, order_by: list[Column] | None = N
         out.write.mode("errorifexists").options(**REPORT_OPTIONS).csv(path)
         return path
     # One file needs one writer, but the scan, parse and filters must stay
-    # parallel: after a sort the sorted ranges are concatenated (coalesce
-    # below an exchange); without one, a shuffle into one partition is used,
-    # since a bare coalesce(1) would run the whole scan in a single task.
-    out = df.orderBy(*order_by).coalesce(1) if order_by else df.repartition(1)
+    # parallel, so the rows are shuffled into one partition. It is sorted
+    # there: coalesce(1) after a global sort may join the sorted ranges in
+    # another order, as it takes those with a preferred host first.
+    out = df.repartition(1)
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     out.write.mode("errorifexists").options(**REPORT_OPTIONS).csv(staging)
     publish_file(spark, staging, path, df.columns)

@@ -30,10 +30,8 @@ _CSV_OPTIONS = {
     "maxColumns": str(1_000_000),
 }
 
-# The CSV parser fails the whole task on a line with more fields than its
-# column limit; such a line (junk, far from twelve fields) is marked
-# malformed and not handed to the parser.
-_MAX_SEPARATORS = 1_000_000 - 1
+# Up to this length a line cannot have more fields than the parser's column limit.
+_SURELY_PARSED = 1_000_000 - 1
 
 # Every quoted field of the line is closed: a field is empty, unquoted (not
 # starting with a quote), or a quote, escaped or other characters, and a
@@ -41,9 +39,13 @@ _MAX_SEPARATORS = 1_000_000 - 1
 # the parser alone would accept such a line with twelve fields. Runs of
 # ordinary characters are consumed possessively, so the match neither
 # backtracks nor recurses per character on multi-kilobyte values.
-_FIELD = r'(?:"(?:[^"\\]++|\\.)*+"[^,]*+|[^,"][^,]*+|)'
+_FIELD = r'(?:"(?:[^"\\]++|\\[\s\S])*+"[^,]*+|[^,"][^,]*+|)'
 _QUOTES_CLOSED = "^" + _FIELD + "(?:," + _FIELD + ")*+$"
 
+# The first thirteen fields of a longer line: enough to read twelve and to see
+# that there are more. A quote that is never closed takes the rest of the line.
+_FIRST_FIELDS = "^(?:" + _FIELD + r",){0,12}(?:" + _FIELD + r"(?=,|$)|[\s\S]*)"
+
 _FILE_NAME_PATTERN = r"^[0-9]{10}\.nginx\.access\.csv$"
 
 
@@ -66,24 +68,19 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     whose integer fields are empty or 32-bit integers.
     """
     text = F.col(line_col)
-    # Counting separators only matters for lines long enough to hold that
-    # many; shorter lines skip the count.
-    separators = F.length(text) - F.length(F.translate(text, ",", ""))
-    parseable = F.when(F.length(text) <= _MAX_SEPARATORS, F.lit(True)).otherwise(
-        separators <= _MAX_SEPARATORS)
-    parsed = F.from_csv(F.when(parseable, text), PARSE_SCHEMA.simpleString(), _CSV_OPTIONS)
-    out = lines.select("*", F.inline(F.array(parsed)), parseable.alias("_parseable"))
+    fields = F.when(F.length(text) <= _SURELY_PARSED, text).otherwise(F.regexp_extract(text, _FIRST_FIELDS, 0))
+    parsed = F.from_csv(fields, PARSE_SCHEMA.simpleString(), _CSV_OPTIONS)
+    out = lines.select("*", F.inline(F.array(parsed)))
     blank = F.col(line_col) == ""
     well_formed = (
         ~blank
-        & F.col("_parseable")
         & F.col(CORRUPT_FIELD).isNull()
         & F.col(line_col).rlike(_QUOTES_CLOSED)
     )
     return (
         out.withColumn("blank", blank)
         .withColumn("well_formed", well_formed)
-        .drop(CORRUPT_FIELD, "_parseable")
+        .drop(CORRUPT_FIELD)
     )
 
 

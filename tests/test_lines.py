@@ -161,10 +161,13 @@ def test_pathological_lines_do_not_fail_the_job(spark):
         "," * 30_000,
         well.format(v="a,b,"),
         well.format(v='\\"' * 50_000),
+        well.format(v="z") + "," * 1_000_001,
+        well.format(v="\\\u2028"),
     ]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "id int, line string")
     got = {r["id"]: r for r in parse_log_lines(df).collect()}
-    assert [got[i]["well_formed"] for i in range(len(lines))] == [True, False, False, False, True, True]
+    assert [got[i]["well_formed"] for i in range(len(lines))] == [True, False, False, False, True, True, False, True]
+    assert (got[6]["remote_ip"], got[6]["params"], got[6]["user_agent"]) == ("10.0.0.1", "z", "agent")
     assert got[0]["params"] == "x" * 300_000
     assert got[4]["params"] == "a,b,"
     assert got[5]["params"] == '"' * 50_000

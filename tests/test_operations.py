@@ -35,7 +35,7 @@ def test_catch_up_runs_pending_audits_once(spark, tables_root, scratch):
     pending = operations.login_audit_catch_up(spark, tables_root, runs_log).collect()
     done = operations.run_login_audit_catch_up(spark, tables_root, publish, runs_log)
     assert sorted((d[0], d[1], d[2]) for d in done) == sorted(tuple(r) for r in pending)
-    for report_name, start, end, path in done:
+    for report_name, start, end, path, *_ in done:
         assert os.path.exists(path) and path.endswith(f"{report_name}_{start}_{end}.csv")
     # each published file equals the single-range audit report, row for row
     from loglens.plans.reports import login_audit_report
