@@ -156,13 +156,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # What no other of these documents holds bounds how similar a document can be to any of them.
     shingles = sets.join(mixed.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
     own = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    linkable = tables.save(one.join(mixed.select("id").distinct(), "id", "left_semi").join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own").where(100 * F.col("common") >= LEAST_SIMILAR * F.col("n")))
+    linkable = tables.save(classes.select("id", "n", *SKETCH, "bands").join(mixed.select("id").distinct(), "id", "left_semi").join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own").where(100 * F.col("common") >= LEAST_SIMILAR * F.col("n")))
     mixed = mixed.join(linkable, "id")
     x, y = mixed.where(F.col("group") != F.col("largest")).alias("x"), mixed.alias("y")
     once = (F.col("y.group") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
     most = F.least("x.common", "y.common")
     enough = 100 * most >= LEAST_SIMILAR * (F.col("x.n") + F.col("y.n") - most)
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & once & enough & _may_link("x", "y"))
+    # A pair comes from one of the buckets it shares.
+    in_first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.key")
+    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & once & enough & _may_link("x", "y") & in_first)
     across = tables.save(across.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     more = tables.save(_confirm(across, sets))
     if more.limit(1).count():
