@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -48,6 +49,21 @@ _SPLIT = re.compile(r"[^a-z0-9]+")
 NEUTRAL, MAIN, FURNITURE = range(3)
 
 
+@lru_cache(maxsize=1 << 14)
+def _markup(tag: str, named: str) -> tuple[str, bool, bool]:
+    """An element's label in the style tree, and whether its tag or names mark a main part or furniture."""
+    words = set(_SPLIT.split(named))
+    main = tag in MAIN_TAGS or bool(words & MAIN_WORDS)
+    furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS and not words & MAIN_TAGS)
+    return f"{tag} {re.sub('[0-9]+', '', named)}", main, furniture
+
+
+@lru_cache(maxsize=1 << 16)
+def _path(above: int, label: str) -> int:
+    """The place in the style tree of an element with this label, below another place."""
+    return xxhash.xxh64_intdigest(label, above & 0xFFFFFFFF) >> 1
+
+
 class _Element:
     __slots__ = ("tag", "path", "role", "in_main", "removed", "style", "content", "last_child")
 
@@ -58,13 +74,13 @@ class _Element:
 
 class PageReader(HTMLParser):
     """Reads one page in a single pass. ``elements`` maps each element's place
-    in the style tree to hashes of its presentation and content; ``blocks`` are
-    the text blocks outside removed branches, with whether they are in a main
-    part."""
+    in the style tree to hashes of its presentation and content, unless
+    ``describe`` is false; ``blocks`` are the text blocks outside removed
+    branches, with whether they are in a main part."""
 
-    def __init__(self, template: frozenset[int] = frozenset()):
+    def __init__(self, template: frozenset[int] = frozenset(), describe: bool = True):
         super().__init__(convert_charrefs=True)
-        self.template = template
+        self.template, self.describe = template, describe
         self.stack = [_Element("", 0, NEUTRAL, False, False)]
         self.open: Counter[str] = Counter()
         self.elements: dict[int, tuple[int, int]] = {}
@@ -81,6 +97,8 @@ class PageReader(HTMLParser):
     def _pop(self) -> None:
         done = self.stack.pop()
         self.open[done.tag] -= 1
+        if not self.describe:
+            return
         style, content = self.elements.get(done.path, (0, 0))
         mix = lambda old, new: xxhash.xxh64_intdigest(new.to_bytes(8, "little"), old & 0xFFFFFFFF)
         self.elements[done.path] = mix(style, done.style), mix(content, done.content)
@@ -110,13 +128,11 @@ class PageReader(HTMLParser):
             return
         above = self.stack[-1]
         named = " ".join(f"{v}" for k, v in attrs if k in ("class", "id", "role", "itemprop") and v).lower()
-        words = set(_SPLIT.split(named))
-        main = tag in MAIN_TAGS or bool(words & MAIN_WORDS)
-        furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS and not words & MAIN_TAGS) or (tag == "header" and not above.in_main)
+        label, main, furniture = _markup(tag, named)
+        furniture |= tag == "header" and not above.in_main
         role = FURNITURE if furniture and tag not in ("html", "body") else MAIN if main else NEUTRAL
-        label = f"{tag} {re.sub('[0-9]+', '', named)}"
-        path = xxhash.xxh64_intdigest(label, above.path & 0xFFFFFFFF) >> 1
-        if above.last_child != label:  # a run of equal children looks the same at any length
+        path = _path(above.path, label)
+        if self.describe and above.last_child != label:  # a run of equal children looks the same at any length
             above.style, above.last_child = xxhash.xxh64_intdigest(label, above.style & 0xFFFFFFFF), label
         kept_text = above.in_main and tag in TEXT_TAGS
         removed = above.removed or role == FURNITURE or (role == NEUTRAL and not kept_text and path in self.template)
@@ -130,7 +146,8 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         here = self.stack[-1]
-        here.content = xxhash.xxh64_intdigest(data.encode("utf-8", "surrogatepass"), here.content & 0xFFFFFFFF)
+        if self.describe:
+            here.content = xxhash.xxh64_intdigest(data.encode("utf-8", "surrogatepass"), here.content & 0xFFFFFFFF)
         if not here.removed:
             self.text.append(data)
             self.text_in_main |= here.in_main
@@ -150,7 +167,7 @@ class PageReader(HTMLParser):
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """The main text of one page, one block a line. On a page that marks a main
     part, blocks outside it are left out."""
-    blocks = PageReader(template).read(html or "").blocks
+    blocks = PageReader(template, describe=False).read(html or "").blocks
     marked = any(in_main for in_main, _ in blocks)
     return "\n".join(text for in_main, text in blocks if in_main or not marked)
 
