@@ -82,6 +82,39 @@ def test_counts_merge_twice_counts_once(spark, tables_root, scratch):
     assert total <= loaded.count()
 
 
+def _small_archive(spark, folder, files):
+    """A folder of tables with these lines per hour key; 10.9.9.9 is a listed scanner."""
+    rows = [(i, f"{key}.nginx.access.csv", line) for key, texts in files.items() for i, line in enumerate(texts)]
+    spark.createDataFrame(rows, "line_id long, file_name string, line string").write.parquet(f"{folder}/log_lines.parquet")
+    spark.createDataFrame([("10.9.9.9",)], "address string").write.parquet(f"{folder}/scanner_addresses.parquet")
+    spark.createDataFrame([("probe",)], "user_agent string").write.parquet(f"{folder}/monitor_agents.parquet")
+    return folder
+
+
+def _line(hour, ip="10.0.0.1"):
+    return f"2026-03-02T{hour}:00:01Z,{ip},a.example,/,,GET,HTTP/1.1,200,1,10,browser,"
+
+
+def test_reloading_a_file_without_requests_clears_its_hour(spark, scratch):
+    table = os.path.join(scratch, "upsert")
+    before = _small_archive(spark, os.path.join(scratch, "before"), {"2026030207": [_line("07")] * 2, "2026030208": [_line("08")]})
+    after = _small_archive(spark, os.path.join(scratch, "after"), {"2026030207": ["broken"]})
+    assert operations.access_log_hourly_upsert(spark, before, table).count() == 3
+    left = operations.access_log_hourly_upsert(spark, after, table, reload=True)
+    assert [r["file_hour"] for r in left.collect()] == ["2026030208"]
+    # the emptied hour counts as loaded
+    assert operations.access_log_hourly_upsert(spark, before, table).count() == 1
+
+
+def test_files_of_noise_alone_are_recorded_as_merged(spark, scratch):
+    table = os.path.join(scratch, "noise-counts")
+    noise_only = _small_archive(spark, os.path.join(scratch, "noise"), {"2026030207": [_line("07", "10.9.9.9")]})
+    later = _small_archive(spark, os.path.join(scratch, "later"), {"2026030207": [_line("07")], "2026030208": [_line("08")] * 2})
+    assert operations.hourly_counts_merge(spark, noise_only, table).count() == 0
+    merged = operations.hourly_counts_merge(spark, later, table).collect()
+    assert [(r["hour"], r["host"], r["count"]) for r in merged] == [(8, "a.example", 2)]
+
+
 def test_hourly_report_equals_daily_summed(spark, tables_root):
     hourly = requests.hourly_host_counts(spark, tables_root).collect()
     daily = requests.daily_host_counts(spark, tables_root).collect()
