@@ -149,14 +149,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     )
     measured = rows.where(~F.col("base_failed")).select("group", *(x.alias(f"x{i}") for i, x in enumerate(_features())))
     n = range(len(FEATURES))
+    # Estimates are stored: Spark then knows that they are small and broadcasts them, so the rows of a large group stay where they are.
     # The start: medians as the centre, the least spread in every direction.
-    estimate = measured.groupBy("group").agg(
+    estimate = tables.save(measured.groupBy("group").agg(
         *(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"c{i}") for i in n),
         *(F.lit(LEAST_SPREAD[i] if i == j else 0.0).alias(f"l{i}{j}") for i in n for j in range(i + 1)),
-    )
+    ))
     for _ in range(STEPS):
         near = measured.join(estimate, "group").select("group", *(f"x{i}" for i in n), _distance2().alias("d2"))
-        half = near.groupBy("group").agg(F.percentile_approx("d2", 0.5, 1000).alias("half"))
+        half = tables.save(near.groupBy("group").agg(F.percentile_approx("d2", 0.5, 1000).alias("half")))
         estimate = tables.save(_estimate(near.join(half, "group").where("d2 <= half")))
     judged = rows.select("*", *(x.alias(f"x{i}") for i, x in enumerate(_features()))).join(estimate, "group", "left")
     distance = F.when(~F.col("base_failed"), _distance2())
