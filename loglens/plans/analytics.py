@@ -403,10 +403,7 @@ def slow_paths_per_host(spark: SparkSession, root: str) -> DataFrame:
     the exact nearest-rank 95th percentile of request time."""
     c = clean_requests(spark, root)
     p95 = nearest_rank_percentiles(c, ["host", "path"], "request_time", [95], ["p95"])
-    counts = c.groupBy("host", "path").agg(_count().alias("requests"))
-    joined = counts.join(p95, [counts["host"].eqNullSafe(p95["host"]),
-                               counts["path"].eqNullSafe(p95["path"])], "inner")
-    return joined.select(counts["host"], counts["path"], "requests", "n", "p95")
+    return p95.select("host", "path", F.col("rows").alias("requests"), "n", "p95")
 
 
 def host_availability_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglens.functions.time import wall_clock_timestamp
+from loglens.operators.lineage import Intermediates
 from loglens.schema import REQUEST_COLUMNS, TYPED_REQUEST_SCHEMA
 from loglens.sinks.tables import run_folder, write_partitioned
 from loglens.sources.lines import file_hour_key, parse_log_lines, select_hour_range, well_formed_requests
@@ -122,10 +124,18 @@ def malformed_line_quarantine(spark: SparkSession, root: str, start: str | None
     file hour; the quarantine table is returned.
     """
     lines = LogTables(spark, root).log_lines
-    bad = quarantined_lines(lines, start, end)
     target = output or run_folder(spark, "malformed_line_quarantine")
     if target is None:
-        return bad
+        return quarantined_lines(lines, start, end)
+    # Lines are parsed once; the text of a well-formed line is not stored.
+    key = file_hour_key("file_name")
+    selected = select_hour_range(lines, key, start, end, name_col="file_name").withColumn("file_hour", key)
+    tables = Intermediates(spark)
+    parsed = tables.save(parse_log_lines(selected).where(~F.col("blank")).withColumn(
+        "line", F.when(~F.col("well_formed"), F.col("line"))))
+    bad = parsed.where(~F.col("well_formed")).select("line_id", "file_name", "line")
     bad.write.mode("errorifexists").parquet(f"{target}/quarantine")
-    write_partitioned(well_formed_requests(lines, start, end), f"{target}/requests", "file_hour")
+    good = parsed.where("well_formed").withColumn("timestamp", wall_clock_timestamp("timestamp"))
+    write_partitioned(good.select("file_hour", *REQUEST_COLUMNS), f"{target}/requests", "file_hour")
+    tables.drop(parsed)
     return spark.read.parquet(f"{target}/quarantine")

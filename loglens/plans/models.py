@@ -143,6 +143,16 @@ def score_clients(model, clients: DataFrame) -> DataFrame:
     )
 
 
+def automated_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """``remote_ip`` of the addresses that send at least half of their
+    requests through clients that the classifier flags. Without listed
+    traffic to learn from, none is flagged."""
+    scored = automated_client_classifier(spark, root)
+    sent = F.sum(F.when(F.col("automated"), F.col("requests")).otherwise(0))
+    return scored.groupBy("remote_ip").agg(sent.alias("_sent"), F.sum("requests").alias("_all")).where(
+        2 * F.col("_sent") >= F.col("_all")).select("remote_ip")
+
+
 def automated_client_classifier(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """Score every client (address and agent) for automated behaviour with a
     model trained on the listed scanner and monitor traffic."""

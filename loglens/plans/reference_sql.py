@@ -470,3 +470,53 @@ SELECT * FROM typed WHERE remote_ip = (
 FILTER_ENDPOINT_SQL = "WITH" + TYPED_REQUESTS_CTE + """
 SELECT t.* FROM typed t JOIN (SELECT host, path FROM audited_endpoints ORDER BY report_name LIMIT 1) e
   ON t.host = e.host AND t.path = e.path"""
+
+def _noise_list_use(name: str, table: str, entry: str, value: str) -> str:
+    fold = lambda x: f"lower(trim({x}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+    return f"""
+SELECT '{name}' AS list, l.{entry} AS entry, l.tool,
+  (SELECT count(*) FROM access_requests r WHERE r.{value} = l.{entry}) AS matched,
+  (SELECT count(*) FROM access_requests r WHERE {fold('r.' + value)} = {fold('l.' + entry)}
+     AND NOT EXISTS (SELECT 1 FROM {table} x WHERE x.{entry} = r.{value})) AS missed,
+  (SELECT max(file_hour) FROM access_requests r WHERE r.{value} = l.{entry}
+     OR ({fold('r.' + value)} = {fold('l.' + entry)}
+         AND NOT EXISTS (SELECT 1 FROM {table} x WHERE x.{entry} = r.{value}))) AS last_file_hour
+FROM {table} l"""
+
+
+NOISE_LIST_CHECK_SQL = (_noise_list_use("scanner", "scanner_addresses", "address", "remote_ip")
+                        + "\nUNION ALL" + _noise_list_use("monitor", "monitor_agents", "user_agent", "user_agent"))
+
+QUERY_PARAMETER_USAGE_SQL = "WITH" + CLEAN_REQUESTS_CTE + """,
+numbered AS (SELECT row_number() OVER () AS id, host, remote_ip, params FROM clean WHERE params IS NOT NULL),
+pieces AS (SELECT id, host, remote_ip, unnest(string_split(params, '&')) AS piece FROM numbered),
+named AS (
+  SELECT id, host, remote_ip, split_part(piece, '=', 1) AS name,
+    CASE WHEN contains(piece, '=') THEN substr(piece, strpos(piece, '=') + 1) END AS value
+  FROM pieces WHERE piece <> ''
+)
+SELECT host, name, count(DISTINCT id) AS requests, count(DISTINCT value) AS distinct_values,
+  count(DISTINCT remote_ip) AS clients, max(length(value)) AS max_length
+FROM named GROUP BY host, name"""
+
+SITE_INVENTORY_SQL = "WITH" + TYPED_REQUESTS_CTE + """,
+rows_of_sites AS (
+  SELECT *, regexp_replace(regexp_replace(lower(host), '[.]$', ''), ':[0-9]+$', '') AS site,
+    remote_ip IS NULL OR user_agent IS NULL OR remote_ip IN (SELECT address FROM scanner_addresses WHERE address IS NOT NULL)
+      OR user_agent IN (SELECT user_agent FROM monitor_agents WHERE user_agent IS NOT NULL) AS is_noise
+  FROM typed WHERE timestamp IS NOT NULL AND contains(host, '.')
+)
+SELECT site, count(DISTINCT host) AS spellings, count(*) FILTER (NOT is_noise) AS visits,
+  count(*) FILTER (is_noise) AS noise, count(DISTINCT remote_ip) FILTER (NOT is_noise) AS clients,
+  min(timestamp) FILTER (NOT is_noise) AS first_visit, max(timestamp) FILTER (NOT is_noise) AS last_visit,
+  CASE WHEN count(*) FILTER (NOT is_noise) > 0 THEN greatest(0, date_diff('day',
+    CAST(max(timestamp) FILTER (NOT is_noise) AS DATE),
+    (SELECT CAST(strptime(substr(max(file_hour), 1, 8), '%Y%m%d') AS DATE) FROM access_requests))) END AS idle_days
+FROM rows_of_sites GROUP BY site"""
+
+REISSUE_DAILY_COUNTS_SQL = "WITH" + CLEAN_REQUESTS_CTE + """,
+dated AS (SELECT CAST(timestamp AS DATE) AS date, strftime(timestamp, '%Y%m%d') AS day, host, file_hour FROM clean)
+SELECT date, host, count(*) FILTER (substr(file_hour, 1, 8) = day) AS published, count(*) AS final,
+  count(*) - count(*) FILTER (substr(file_hour, 1, 8) = day) AS missing, max(file_hour) AS settled_file_hour
+FROM dated WHERE day IN (SELECT substr(file_hour, 1, 8) FROM access_requests WHERE file_hour IS NOT NULL)
+GROUP BY date, day, host HAVING count(*) > count(*) FILTER (substr(file_hour, 1, 8) = day)"""

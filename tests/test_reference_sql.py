@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duck, normalise, rows_of
-from loglens.plans import analytics, lines, operations, reference_sql, requests, steps
+from loglens.plans import analytics, lines, operations, reference_sql, requests, reviews, steps
 
 JOBS = {
     "typed_requests": requests.typed_requests,
@@ -60,6 +60,10 @@ JOBS = {
     "slow_paths_per_host": analytics.slow_paths_per_host,
     "host_availability_daily": analytics.host_availability_daily,
     "gateway_user_fanout_daily": analytics.gateway_user_fanout_daily,
+    "noise_list_check": reviews.noise_list_check,
+    "query_parameter_usage": reviews.query_parameter_usage,
+    "site_inventory": reviews.site_inventory,
+    "reissue_daily_counts": operations.reissue_daily_counts,
     "scan_hour_range": steps.scan_hour_range,
     "scan_skip_missing_hours": steps.scan_skip_missing_hours,
     "strip_timezone": steps.strip_timezone,
