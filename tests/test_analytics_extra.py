@@ -15,6 +15,7 @@ from loglens.functions.text import user_email
 from loglens.operators.components import bipartite_components
 from loglens.operators.sessions import sessions
 from loglens.plans import analytics, models, requests
+from loglens.sources.tables import LogTables
 
 
 @pytest.fixture(scope="module")
@@ -150,10 +151,12 @@ def test_heavy_hitters_bounds(spark, tables_root, clean):
 
 def test_forecast_is_the_seasonal_mean(spark, tables_root):
     dense = rows_of(analytics.hourly_counts_dense(spark, tables_root))
-    last = max(h.date() for _, h, _ in dense)
+    # The newest day with all its log files; single requests may be stamped later.
+    newest = max(r[0] for r in LogTables(spark, tables_root).access_requests.select("file_hour").distinct().collect() if r[0])
+    last = datetime.strptime(newest[:8], "%Y%m%d").date() - timedelta(days=0 if newest[8:] == "23" else 1)
     hist = defaultdict(list)
     for host, h, c in dense:
-        if h.date() > last - timedelta(days=7):
+        if last - timedelta(days=7) < h.date() <= last:
             hist[(host, h.hour)].append(c)
     got = {(r["host"], r["hour_start"]): r["forecast"]
            for r in models.hourly_volume_forecast(spark, tables_root).collect()}
