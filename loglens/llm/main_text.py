@@ -4,19 +4,22 @@ The pages of one host are merged into a tree of page elements, told apart by
 tag, class and id. Each element gets an importance from the entropy of its
 presentation (the sequences of child elements seen in it) and of its content
 (the texts seen in it) over the host's pages: what looks and reads the same
-everywhere is template, what differs is content. Markup that names its role
+everywhere is template, what differs is content. Copies of a page count once,
+or they would make its text look like template. Markup that names its role
 (``nav``, ``article``, ``class="cookie-notice"``) adds to or takes from that
-importance. Branches of low importance are removed from each page, and the
-text of the rest is returned.
+importance. Branches of low importance are removed from each page, unless they
+hold text of more importance, and the text of the rest is returned.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -65,43 +68,62 @@ def _path(above: int, label: str) -> int:
 
 
 class _Element:
-    __slots__ = ("tag", "path", "role", "in_main", "removed", "style", "content", "last_child")
+    __slots__ = ("above", "tag", "path", "in_main", "removed", "judged", "low", "needed", "style", "content", "last_child")
 
-    def __init__(self, tag: str, path: int, role: int, in_main: bool, removed: bool):
-        self.tag, self.path, self.role, self.in_main, self.removed = tag, path, role, in_main, removed
-        self.style, self.content, self.last_child = 0, 0, ""
+    def __init__(self, above: _Element | None, tag: str, path: int, in_main: bool, removed: bool, judged: bool, low: bool):
+        self.above, self.tag, self.path, self.in_main, self.removed, self.judged, self.low = above, tag, path, in_main, removed, judged, low
+        self.needed, self.style, self.content, self.last_child = False, 0, 0, ""
 
 
 class PageReader(HTMLParser):
-    """Reads one page in a single pass. ``elements`` maps each element's place
-    in the style tree to hashes of its presentation and content, unless
-    ``describe`` is false; ``blocks`` are the text blocks outside removed
-    branches, with whether they are in a main part."""
+    """Reads one page in a single pass.
 
-    def __init__(self, template: frozenset[int] = frozenset(), describe: bool = True):
+    With ``describe``, ``elements`` maps the place in the style tree of each
+    element that the tree has to judge to hashes of its presentation and
+    content; furniture does not count as content. Otherwise ``blocks()`` gives
+    the text outside furniture and template. ``template`` holds the places of
+    low importance; an element there stays if it holds text from elsewhere.
+    """
+
+    def __init__(self, template: frozenset[int] = frozenset(), describe: bool = False):
         super().__init__(convert_charrefs=True)
         self.template, self.describe = template, describe
-        self.stack = [_Element("", 0, NEUTRAL, False, False)]
+        self.stack = [_Element(None, "", 0, False, False, False, False)]
         self.open: Counter[str] = Counter()
         self.elements: dict[int, tuple[int, int]] = {}
-        self.blocks: list[tuple[bool, str]] = []
-        self.text: list[str] = []
-        self.text_in_main = False
+        self.opened: list[_Element] = []
+        self.pieces: list[list[tuple[_Element, str]]] = []
+        self.text: list[tuple[_Element, str]] = []
 
     def _end_block(self) -> None:
         if self.text:
-            if text := " ".join("".join(self.text).split()):
-                self.blocks.append((self.text_in_main, text))
-            self.text, self.text_in_main = [], False
+            self.pieces.append(self.text)
+            self.text = []
+
+    def blocks(self) -> list[tuple[bool, str]]:
+        """The text blocks that stay, with whether they are in a main part."""
+        for element in self.opened:  # outer elements come first
+            element.removed |= element.above.removed or (element.low and not element.needed)
+        out = []
+        for pieces in self.pieces:
+            kept = [(element, data) for element, data in pieces if not element.removed]
+            if text := " ".join("".join([data for _, data in kept]).split()):
+                out.append((any(element.in_main for element, _ in kept), text))
+        return out
+
+    def page(self) -> int:
+        """A hash that copies of a page share."""
+        return xxhash.xxh64_intdigest(array("Q", [self.stack[0].content, *chain.from_iterable((path, *hashes) for path, hashes in self.elements.items())]).tobytes())
 
     def _pop(self) -> None:
         done = self.stack.pop()
         self.open[done.tag] -= 1
-        if not self.describe:
+        if not self.describe or done.removed:
             return
-        style, content = self.elements.get(done.path, (0, 0))
         mix = lambda old, new: xxhash.xxh64_intdigest(new.to_bytes(8, "little"), old & 0xFFFFFFFF)
-        self.elements[done.path] = mix(style, done.style), mix(content, done.content)
+        if done.judged:
+            style, content = self.elements.get(done.path, (0, 0))
+            self.elements[done.path] = mix(style, done.style), mix(content, done.content)
         above = self.stack[-1]
         above.content = mix(above.content, done.content)
 
@@ -124,7 +146,7 @@ class PageReader(HTMLParser):
             if tag in ENDS:
                 self._close(ENDS[tag], within=True)
         if tag in VOID_TAGS:
-            self.text.append(" ")
+            self.text.append((self.stack[0], " "))
             return
         above = self.stack[-1]
         named = " ".join(f"{v}" for k, v in attrs if k in ("class", "id", "role", "itemprop") and v).lower()
@@ -135,8 +157,12 @@ class PageReader(HTMLParser):
         if self.describe and above.last_child != label:  # a run of equal children looks the same at any length
             above.style, above.last_child = xxhash.xxh64_intdigest(label, above.style & 0xFFFFFFFF), label
         kept_text = above.in_main and tag in TEXT_TAGS
-        removed = above.removed or role == FURNITURE or (role == NEUTRAL and not kept_text and path in self.template)
-        self.stack.append(_Element(tag, path, role, above.in_main or role == MAIN, removed))
+        removed = above.removed or role == FURNITURE
+        judged = role == NEUTRAL and not removed and not kept_text and tag not in ("html", "body")
+        element = _Element(above, tag, path, above.in_main or role == MAIN, removed, judged, judged and path in self.template)
+        if self.template:
+            self.opened.append(element)
+        self.stack.append(element)
         self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -148,9 +174,11 @@ class PageReader(HTMLParser):
         here = self.stack[-1]
         if self.describe:
             here.content = xxhash.xxh64_intdigest(data.encode("utf-8", "surrogatepass"), here.content & 0xFFFFFFFF)
-        if not here.removed:
-            self.text.append(data)
-            self.text_in_main |= here.in_main
+        elif not here.removed:
+            self.text.append((here, data))
+            if self.template and not here.low and not data.isspace():
+                while here and not here.needed:
+                    here.needed, here = True, here.above
 
     def read(self, html: str) -> PageReader:
         last = html.rfind("<")
@@ -167,25 +195,32 @@ class PageReader(HTMLParser):
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """The main text of one page, one block a line. On a page that marks a main
     part, blocks outside it are left out."""
-    blocks = PageReader(template, describe=False).read(html or "").blocks
+    blocks = PageReader(template).read(html or "").blocks()
     marked = any(in_main for in_main, _ in blocks)
     return "\n".join(text for in_main, text in blocks if in_main or not marked)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    signed = lambda x: pa.array([v - (1 << 64) if v >> 63 else v for v in x], pa.int64())
     for batch in batches:
-        out = [(host, path, *hashes) for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True) for path, hashes in PageReader().read(html).elements.items()]
-        columns = list(zip(*out, strict=True)) or [()] * 4
-        signed = lambda x: pa.array([v - (1 << 64) if v >> 63 else v for v in x], pa.int64())
-        yield pa.record_batch([pa.array(columns[0], pa.string()), *map(signed, columns[1:])], names=["host", "path", "style", "content"])
+        pages, ends, elements = [], [0], []
+        for html in batch["html"].to_pylist():
+            reader = PageReader(describe=True).read(html)
+            pages.append(reader.page())
+            elements += [(path, *hashes) for path, hashes in reader.elements.items()]
+            ends.append(len(elements))
+        columns = [signed(x) for x in zip(*elements, strict=True)] or [signed(())] * 3
+        places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["path", "style", "content"]))
+        yield pa.record_batch([batch["host"], signed(pages), places], names=["host", "page", "elements"])
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """Per ``host`` and ``path`` (an element's place in the tree): the number of
-    ``pages`` with it and its ``importance``, the mean of the entropies of its
-    presentation and content, each as a share of the most it could be. On a
-    single page everything is important."""
-    seen = pages.mapInArrow(_describe, "host string, path long, style long, content long")
+    distinct ``pages`` with it and its ``importance``, the mean of the entropies
+    of its presentation and content, each as a share of the most it could be. On
+    a single page everything is important."""
+    described = pages.mapInArrow(_describe, "host string, page long, elements array<struct<path: long, style: long, content: long>>")
+    seen = described.dropDuplicates(["host", "page"]).select("host", F.inline("elements"))
     kinds = F.explode(F.array(F.struct(F.lit("style").alias("kind"), F.col("style").alias("value")), F.struct(F.lit("content").alias("kind"), F.col("content").alias("value"))))
     counts = seen.select("host", "path", kinds.alias("x")).groupBy("host", "path", "x.kind", "x.value").agg(F.count(F.lit(1)).alias("n"))
     pages_with = F.sum("n")

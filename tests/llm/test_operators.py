@@ -210,6 +210,28 @@ def test_main_text(spark):
     assert [result[10 + k] for k in range(12)] == [f"Text {w}" for w in words(5, 12)]
 
 
+def main_texts(spark, *pages: tuple[str, str]) -> list[str]:
+    """The main texts of pages given as host and body."""
+    rows = [(k, f"https://{host}/{k}", f"<html><body>{body}</body></html>") for k, (host, body) in enumerate(pages)]
+    return [r["text"] for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_copied_pages_do_not_make_text_template(spark):
+    site = lambda w: f"<div><div class=x>All pages say this</div><div class=y>Text {w}</div></div>"
+    many = ["copy"] * 30 + words(6, 8)
+    pages = [("a.example", site(w)) for w in many] + [("b.example", f"<div><article><p>{w}</p></article></div>") for w in ("one", "two") * 2]
+    assert main_texts(spark, *pages) == [f"Text {w}" for w in many] + ["one", "two"] * 2
+
+
+def test_template_keeps_the_text_of_importance_in_it(spark):
+    # The wrapper reads the same on all but four of 40 pages, which hold a part of their own.
+    extra = words(7, 4)
+    pages = [f"<p>{w}</p><div class=x>All pages say this{f'<div class=z>Only {extra[k]}</div>' if k < 4 else ''}</div>" for k, w in enumerate(words(8, 40))]
+    result = main_texts(spark, *(("a.example", page) for page in pages))
+    assert [f"Only {w}" in text for w, text in zip(extra, result[:4], strict=True)] == [True] * 4
+    assert result[4:] == words(8, 40)[4:]
+
+
 def test_pipeline_runs(spark):
     import corpus_pipeline
 
