@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from loglens.operators.lineage import Intermediates
 
-#: Elements below this importance (0 to 1) are template, if they stand on at least so many pages and this share of a host's pages.
-LEAST_IMPORTANCE, LEAST_PAGES, LEAST_SHARE = 0.3, 4, 0.02
+#: Elements below this importance (0 to 1) are template, if they stand on at least so many pages.
+LEAST_IMPORTANCE, LEAST_PAGES = 0.3, 4
 
 #: Tags that never hold main text.
 FURNITURE_TAGS = set("nav footer aside form script style noscript template head iframe object select button dialog menu svg canvas".split())
@@ -211,15 +211,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends.append(len(elements))
         columns = [signed(x) for x in zip(*elements, strict=True)] or [signed(())] * 3
         places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["path", "style", "content"]))
-        yield pa.record_batch([batch["host"], signed(pages), places], names=["host", "page", "elements"])
+        yield pa.record_batch([batch["host"], batch["html_hash"], signed(pages), places], names=["host", "html_hash", "page", "elements"])
 
 
-def style_tree(pages: DataFrame) -> DataFrame:
+def style_tree(described: DataFrame) -> DataFrame:
     """Per ``host`` and ``path`` (an element's place in the tree): the number of
     distinct ``pages`` with it and its ``importance``, the mean of the entropies
     of its presentation and content, each as a share of the most it could be. On
     a single page everything is important."""
-    described = pages.mapInArrow(_describe, "host string, page long, elements array<struct<path: long, style: long, content: long>>")
     seen = described.dropDuplicates(["host", "page"]).select("host", F.inline("elements"))
     kinds = F.explode(F.array(F.struct(F.lit("style").alias("kind"), F.col("style").alias("value")), F.struct(F.lit("content").alias("kind"), F.col("content").alias("value"))))
     counts = seen.select("host", "path", kinds.alias("x")).groupBy("host", "path", "x.kind", "x.value").agg(F.count(F.lit(1)).alias("n"))
@@ -238,12 +237,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     own. Broken markup is read as far as it goes. Other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host")
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host, F.coalesce("html", F.lit("")).alias("html"))
-    tree = style_tree(rows.select("host", "html"))
-    sites = rows.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
-    low = tree.where((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES)).join(sites, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
-    # An element needs a share of the pages, so a host has few: at most a page's elements divided by that share.
-    template = Intermediates(pages.sparkSession).save(low.groupBy("host").agg(F.collect_list("path").alias("template")))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host, F.coalesce("html", F.lit("")).alias("html")).withColumn("html_hash", F.xxhash64("html"))
+    tables = Intermediates(pages.sparkSession)
+    described = tables.save(rows.select("host", "html_hash", "html").mapInArrow(_describe, "host string, html_hash long, page long, elements array<struct<path: long, style: long, content: long>>"))
+    low = tables.save(style_tree(described).where((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES)).select("host", "path"))
+    # Each page gets the template places it has itself, so no list grows with the host.
+    places = described.select("host", "html_hash", F.inline("elements")).join(low, ["host", "path"])
+    template = tables.save(places.groupBy("host", "html_hash").agg(F.collect_set("path").alias("template")))
+    tables.drop(described, low)
     schema = "page_id long, url string, text string, n_chars long"
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,4 +252,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = [main_text(html, frozenset(paths or ())) for html, paths in zip(batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True)]
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    return rows.join(template, "host", "left").select("page_id", "url", "html", "template").mapInArrow(extract, schema)
+    return rows.join(template, ["host", "html_hash"], "left").select("page_id", "url", "html", "template").mapInArrow(extract, schema)

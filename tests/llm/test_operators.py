@@ -232,6 +232,12 @@ def test_template_keeps_the_text_of_importance_in_it(spark):
     assert result[4:] == words(8, 40)[4:]
 
 
+def test_template_of_a_small_section_of_a_large_site(spark):
+    # Five of 300 pages are of a section with a template of its own.
+    pages = [f"<p>{w}</p>{'<div class=x>All pages of the section say this</div>' if k < 5 else ''}" for k, w in enumerate(words(9, 300))]
+    assert main_texts(spark, *(("a.example", page) for page in pages)) == words(9, 300)
+
+
 def test_pipeline_runs(spark):
     import corpus_pipeline
 
