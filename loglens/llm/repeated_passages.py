@@ -83,15 +83,20 @@ def _by_document(ids: np.ndarray, starts: np.ndarray) -> tuple[list[int], list[b
     return ids[np.concatenate([[0], cuts])].tolist() if len(ids) else [], [s.tobytes() for s in np.split(starts, cuts)] if len(ids) else []
 
 
-def _later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order by hash and place, and which rows in it have the same hash as the row before."""
+def _later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by hash and place, which rows in it are the first of their hash,
+    and which have a later place than that one. Equal rows of a table share
+    their places, so neither is a repeat of the other."""
     order = np.lexsort((starts, ids, hashes))
-    return order, np.diff(hashes[order], prepend=~hashes[order[:1]]) == 0
+    hashes, ids, starts = hashes[order], ids[order], starts[order]
+    first = np.diff(hashes, prepend=~hashes[:1]) != 0
+    earliest = np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))
+    return order, first, (ids != ids[earliest]) | (starts != starts[earliest])
 
 
 def _resolve(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     hashes, ids, starts = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("hashes", np.uint64), ("ids", np.int64), ("starts", np.int32)))
-    order, later = _later(hashes, ids, starts)
+    order, _, later = _later(hashes, ids, starts)
     order = order[later]
     doc_ids, packed = _by_document(ids[order], starts[order])
     return pd.DataFrame({"doc_id": np.array(doc_ids, np.int64), "starts": packed})
@@ -144,11 +149,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 hashes, text, place = hash_windows(words, counts, WINDOW)
                 held = _anchored(words, counts, *shared.value)[(np.cumsum(counts) - counts)[text] + place]
                 hashes, ids, place = hashes[held], part["doc_id"].to_numpy()[text[held]], place[held].astype(np.int32)
-                order, later = _later(hashes, ids, place)
+                order, first, later = _later(hashes, ids, place)
                 doc_ids, packed = _by_document(ids[order[later]], place[order[later]])
                 none = [None] * len(doc_ids)
                 yield pa.record_batch([pa.array(c, t) for c, t in zip((none, doc_ids, none, none, packed), (pa.int64(), pa.int64(), *[pa.binary()] * 3), strict=True)], names=names)
-                order = order[~later]
+                order = order[first]
                 hashes, ids, place = hashes[order], ids[order], place[order]
                 # The order is by hash, so each group is one range of it.
                 group = (hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)

@@ -79,6 +79,14 @@ def test_repeated_passages_match_brute_force(spark):
     assert by_id(repeated_passages.remove_repeated_passages(docs(spark, *texts)), "n_words", "n_removed", "kept_sha256") == want
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_equal_rows_keep_their_passages(spark, partitions):
+    text = " ".join(words(4, 25))
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text), (3, text + " end")], "doc_id long, text string").repartition(partitions)
+    result = repeated_passages.remove_repeated_passages(rows).collect()
+    assert sorted((r["doc_id"], r["text"], r["n_removed"]) for r in result) == [(1, text, 0), (1, text, 0), (2, "", 25), (3, "end", 25)]
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng, texts = random.Random(3), []
     for family in range(12):
