@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import (language_id, license_scan, main_text, near_duplicates, quality_outliers, repeated_lines,
-                         repeated_passages, sentencepiece_codec, source_mix, vector_search)
+                         repeated_passages, sentencepiece_codec, source_mix, url_filter, vector_search)
 
 #: File name of the SentencePiece model in the tokenizer folder.
 MODEL = "piece_bpe_32k.model"
+#: Site rules that page URLs are judged by where a caller gives none.
+SITE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -75,3 +77,8 @@ def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Text statistics and verdict of every document."""
     return quality_outliers.quality_verdicts(_table(spark, tables, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, tables: str, rules: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Whether to allow or block the URL of every page."""
+    return url_filter.judge_urls(_table(spark, tables, "pages"), SITE_RULES if rules is None else rules)
