@@ -252,3 +252,39 @@ def test_pipeline_runs(spark):
     result = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "same_as_reference", "decoded_equal"]
     assert result.count() > 0
+
+
+@pytest.mark.parametrize("wrapper", ['<div class="content-sidebar-wrap">', '<div class="layout has-sidebar">', '<form action="/page">', '<div class="site comments-open has-ads">', "<div>"])
+def test_wrappers_never_lose_an_article(spark, wrapper):
+    end = "</form>" if wrapper.startswith("<form") else "</div>"
+    article = '<article><h2 id="search-api">Search {0}</h2><p>Text {0}</p><h2 id="social-history">History</h2><div class="share">Share this</div></article>'
+    pages = [f'{wrapper}<nav><a href="/">Home</a></nav>{article.format(w)}<aside><article>Another article</article></aside>{end}' for w in words(11, 6)]
+    assert main_texts(spark, *((host, page) for host in ("a.example",) for page in pages), ("one.example", pages[0])) == [f"Search {w}\nText {w}\nHistory" for w in [*words(11, 6), words(11, 1)[0]]]
+
+
+def test_style_tree_changes_what_markup_alone_would_keep(spark):
+    # Nothing names the box that all articles repeat.
+    pages = [f"<article><p>Text {w}</p><div class=box>Made with care in our town</div><p>Again {w}</p></article>" for w in words(12, 8)]
+    assert main_text.main_text(pages[0]).count("\n") == 2
+    assert main_texts(spark, *(("a.example", page) for page in pages)) == [f"Text {w}\nAgain {w}" for w in words(12, 8)]
+
+
+def test_parts_named_like_furniture_go_unless_they_hold_the_page(spark):
+    text = "It goes on for quite a while and says many things"
+    cases = {
+        f'<article><p>{text}</p><ol class="comment-list"><li><article class="comment-body">{text * 9}</article></li></ol></article>': text,
+        f'<div><p>{text}</p></div><aside class="related"><article>A teaser</article></aside>': text,
+        f'<form><div><p>{text}</p></div></form>': text,
+        f'<article><p>{text}</p><form>Your mail</form></article>': text,
+        '<div class="cookie-notice"><div class="content">We use cookies</div></div>': "",
+    }
+    assert [main_text.main_text(page) for page in cases] == list(cases.values())
+
+
+def test_main_text_of_odd_tables(spark):
+    schema = "page_id long, url string, html string, text string, host string, path string"
+    assert main_text.extract_main_text(spark.createDataFrame([], schema)).count() == 0
+    deep, long = "<div>" * 2000 + "deep", "<p>" + "word " * 400_000
+    rows = [(1, None, deep, "", "", ""), (1, None, deep, "", "", ""), (None, "http://a.example", long, None, None, None), (3, "http://a.example", "<<a <b>x</b", "", "", "")]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(r["n_chars"] for r in found)[1:] == [4, 4, 1_999_999]
