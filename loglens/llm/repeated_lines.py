@@ -8,7 +8,9 @@ marked lines are removed. The first occurrence of every window stays.
 Only hashes and positions are shuffled to find the repeats. They are counted
 with partial aggregation, so a window that a third of all documents share is
 one row per task; marking its later occurrences is a join on the hash, whose
-hot keys Spark splits.
+hot keys Spark splits. Most documents lose no line. A bitmap of fixed size tells
+which may, and only their texts are shuffled to their marks; were it full, more
+texts would travel, with the same result.
 """
 
 from __future__ import annotations
@@ -19,6 +21,18 @@ from pyspark.sql import functions as F
 from loglens.operators.lineage import Intermediates
 
 WINDOW = 3
+#: Bits of the map of documents that lose lines (8 MB, sent to every task).
+MAP_BITS = 1 << 26
+
+
+def _may_be_in(marked: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``may``: false where their ``doc`` is surely not in ``marked``."""
+    number = (F.pmod(F.xxhash64("doc"), F.lit(MAP_BITS)) + 1).alias("number")
+    bits = marked.select(number).groupBy(F.bitmap_bucket_number("number").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+    found = rows.withColumn("part", F.bitmap_bucket_number(number)).join(F.broadcast(bits), "part", "left")
+    place = F.bitmap_bit_position(number)
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return found.withColumn("may", F.coalesce(F.getbit(byte, place.bitwiseAND(7).cast("int")) == 1, F.lit(False))).drop("part", "bits")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -60,7 +74,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         ),
     )
     kept = F.flatten(F.transform(spans, lambda x: F.slice("lines", x["begin"] + 1, F.greatest(x["end"] - x["begin"], F.lit(0)))))
-    joined = rows.join(starts, "doc", "left").select("row", "starts", F.when(F.col("starts").isNotNull(), split).alias("lines"))
+    checked = _may_be_in(starts, rows)
+    whole = checked.where(~F.col("may")).select("row", F.lit(None).cast(starts.schema["starts"].dataType).alias("starts"))
+    joined = whole.union(checked.where("may").join(starts, "doc", "left").select("row", "starts"))
+    joined = joined.select("row", "starts", F.when(F.col("starts").isNotNull(), split).alias("lines"))
     result = joined.select("row", F.when(F.col("starts").isNotNull(), kept).alias("kept"))
     text = F.col("row.text")
     n_lines = F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n", -1))).cast("long")

@@ -59,6 +59,24 @@ def test_repeated_lines(spark):
     assert result[4] == ("m", 4, 3)
 
 
+@pytest.mark.parametrize("map_bits", [repeated_lines.MAP_BITS, 8])
+def test_repeated_lines_match_brute_force(spark, monkeypatch, map_bits):
+    monkeypatch.setattr(repeated_lines, "MAP_BITS", map_bits)  # 8 bits are soon full
+    rng, texts = random.Random(5), []
+    for _ in range(120):
+        texts.append("\n".join(rng.choice("abcde" if rng.random() < 0.7 else words(rng.randrange(10**6), 4)) for _ in range(rng.randint(0, 12))))
+    seen, want = set(), {}
+    for k, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for i in range(len(lines) - 2):
+            window = tuple(lines[i : i + 3])
+            gone |= {i, i + 1, i + 2} if window in seen else set()
+            seen.add(window)
+        want[k] = ("\n".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone))
+    assert any(n for _, _, n in want.values()) and not all(n for _, _, n in want.values())
+    assert by_id(repeated_lines.remove_repeated_lines(docs(spark, *texts)), "text", "n_lines", "n_removed") == want
+
+
 def test_repeated_passages_match_brute_force(spark):
     shared, rng = words(1, 60), random.Random(2)
     texts = []
