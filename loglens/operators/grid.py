@@ -1,9 +1,10 @@
 """Dense time grids: explicit zero rows for quiet hours or days.
 
 The grid is generated per key from the global first and last bucket (two
-scalars) with ``sequence`` + ``explode``, then the sparse counts are joined
-onto it. Each key's grid has the same length, bounded by the time span, so
-a busy key costs no more than a quiet one.
+scalars) with ``sequence`` + ``explode``, by days and then by hours, so that no
+row holds a long span. The sparse counts are joined onto it. Each key's grid has
+the same length, bounded by the time span, so a busy key costs no more than a
+quiet one.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ def _bounds(sparse: DataFrame, bucket_col: str) -> tuple | None:
 
 
 def densify(sparse: DataFrame, keys: list[str], bucket_col: str, value_cols: list[str],
-            step: str) -> DataFrame:
+            step: str, within: tuple[datetime, datetime] | None = None) -> DataFrame:
     """Complete ``sparse`` (one row per key and bucket, with values) to every
     bucket from the smallest to the largest bucket present, for every key
-    present; missing values become 0. ``step`` is an interval literal such
-    as ``'1 HOUR'`` or ``'1 DAY'``."""
+    present; missing values become 0. ``step`` is ``'1 HOUR'`` or ``'1 DAY'``.
+    ``within``: only buckets between these two times are wanted."""
     # The sparse input is small (keys x buckets); materialising it once means
     # the bounds query and the grid join do not both recompute it.
     sparse = cut_lineage(sparse)
@@ -36,6 +37,10 @@ def densify(sparse: DataFrame, keys: list[str], bucket_col: str, value_cols: lis
     if bounds is None:
         return sparse.select(*keys, bucket_col, *value_cols)
     first, last = bounds
+    if within is not None:
+        first, last = max(first, within[0]), min(last, within[1])
+        if first > last:
+            return sparse.select(*keys, bucket_col, *value_cols).limit(0)
     if isinstance(first, datetime):
         # Wall-clock values travel as text: a Python datetime literal would
         # be read through the local and session time zones.
@@ -43,9 +48,13 @@ def densify(sparse: DataFrame, keys: list[str], bucket_col: str, value_cols: lis
         lit_last = F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz")
     else:
         lit_first, lit_last = F.lit(first), F.lit(last)
-    grid = sparse.select(*keys).distinct().select(
-        *keys, F.explode(F.sequence(lit_first, lit_last, F.expr(f"INTERVAL {step}"))).alias(bucket_col)
-    )
+    days = F.sequence(lit_first.cast("date"), lit_last.cast("date"), F.expr("INTERVAL 1 DAY"))
+    grid = sparse.select(*keys).distinct().select(*keys, F.explode(days).alias(bucket_col))
+    if step == "1 HOUR":
+        hours = F.sequence(F.lit(0), F.lit(23))
+        grid = grid.select(*keys, F.col(bucket_col).cast("timestamp_ntz").alias("_day"), F.explode(hours).alias("_hour"))
+        grid = grid.select(*keys, F.timestamp_add("HOUR", F.col("_hour"), F.col("_day")).alias(bucket_col))
+        grid = grid.where(F.col(bucket_col).between(lit_first, lit_last))
     joined = grid.join(sparse, [*keys, bucket_col], "left")
     return joined.select(
         *keys, bucket_col, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in value_cols]

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import ipv4_subnet_24, user_email
-from loglens.functions.time import date_of, hour_start, minute_start
+from loglens.functions.time import date_of, epoch_seconds, hour_start, minute_start
 from loglens.operators import noise
 from loglens.operators.components import bipartite_components
 from loglens.operators.grid import densify
+from loglens.operators.lineage import cut_lineage
 from loglens.operators.percentiles import nearest_rank_percentiles
 from loglens.operators.ranking import top_k
 from loglens.operators.sessions import sessions
@@ -192,7 +193,7 @@ def new_clients_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     c = clean_requests(spark, root)
     return c.groupBy("host", hour_start("timestamp").alias("hour_start")).agg(_count().alias("count"))
 
@@ -200,7 +201,7 @@ def _hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 def hourly_counts_dense(spark: SparkSession, root: str) -> DataFrame:
     """Hourly requests per host with a zero row for every quiet hour between
     the first and the last hour of the input."""
-    return densify(_hourly_counts(spark, root), ["host"], "hour_start", ["count"], "1 HOUR")
+    return densify(hourly_counts(spark, root), ["host"], "hour_start", ["count"], "1 HOUR")
 
 
 def rolling_24h_host_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -232,9 +233,13 @@ def error_spike_hours(spark: SparkSession, root: str, min_errors: int = 10,
     is_5xx = (F.col("status") >= 500) & (F.col("status") <= 599)
     hourly = c.groupBy("host", hour_start("timestamp").alias("hour_start")).agg(
         F.count(F.when(is_5xx, 1)).alias("errors"))
-    dense = densify(hourly, ["host"], "hour_start", ["errors"], "1 HOUR")
-    w = Window.partitionBy("host").orderBy("hour_start").rowsBetween(-24, -1)
-    with_base = dense.withColumn("baseline", F.avg("errors").over(w))
+    hourly = cut_lineage(hourly.withColumn("_at", (epoch_seconds("hour_start") / 3600).cast("long")))
+    # Quiet hours have no row; they count in the mean from the first hour of the log on.
+    first = hourly.agg(F.min("_at")).first()[0]
+    before = F.least(F.lit(24), F.col("_at") - F.lit(first))
+    w = Window.partitionBy("host").orderBy("_at").rangeBetween(-24, -1)
+    baseline = F.when(before > 0, F.coalesce(F.sum("errors").over(w), F.lit(0)) / before)
+    with_base = hourly.withColumn("baseline", baseline)
     spike = (F.col("errors") >= min_errors) & (
         F.col("baseline").isNull() | (F.col("errors") > F.col("baseline") * factor))
     return with_base.where(spike).select("host", "hour_start", "errors", "baseline")

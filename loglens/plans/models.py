@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from loglens.functions.time import date_of, epoch_seconds, hour_of, hour_start
 from loglens.operators import noise
+from loglens.operators.grid import densify
 from loglens.operators.lineage import cut_lineage
-from loglens.plans.analytics import hourly_counts_dense
+from loglens.plans.analytics import hourly_counts
 from loglens.sources.ranges import parse_hour_key
 from loglens.sources.tables import LogTables
 
@@ -34,8 +35,6 @@ def hourly_volume_forecast(spark: SparkSession, root: str, days: int = 7) -> Dat
     last day whose files are complete: the mean count of that hour of day over the last
     ``days`` days (fewer if the history is shorter), with the number of
     days averaged and the last observed value of that hour."""
-    dense = hourly_counts_dense(spark, root).withColumn("date", date_of("hour_start")).withColumn(
-        "hour", hour_of("hour_start"))
     newest = LogTables(spark, root).access_requests.agg(F.max("file_hour")).first()[0]
     last = None
     if newest is not None:
@@ -44,7 +43,10 @@ def hourly_volume_forecast(spark: SparkSession, root: str, days: int = 7) -> Dat
         return spark.createDataFrame(
             [], "host string, hour_start timestamp_ntz, forecast double, history_days bigint, "
                 "last_count bigint")
-    recent = dense.where((F.col("date") > F.date_sub(F.lit(last), days)) & (F.col("date") <= F.lit(last)))
+    # Only the days that are averaged get a grid, whatever times were logged.
+    span = datetime.combine(last - timedelta(days=days - 1), time()), datetime.combine(last, time(23))
+    recent = densify(hourly_counts(spark, root), ["host"], "hour_start", ["count"], "1 HOUR", span)
+    recent = recent.withColumn("date", date_of("hour_start")).withColumn("hour", hour_of("hour_start"))
     stats = recent.groupBy("host", "hour").agg(
         F.avg("count").alias("forecast"),
         F.count(F.lit(1)).alias("history_days"),

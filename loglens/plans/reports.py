@@ -53,9 +53,19 @@ def _lines(spark: SparkSession, t: LogTables, archive: str | None, start: str |
     return read_log_lines(spark, archive, start, end)
 
 
-def _range(lines: DataFrame, start: str | None, end: str | None) -> tuple[str | None, str | None]:
+def _files(spark: SparkSession, t: LogTables, archive: str | None, start: str | None = None,
+           end: str | None = None) -> DataFrame:
+    """The file names to find a range in, without reading a line."""
+    if archive is None:
+        return t.log_lines.select("file_name")
+    from loglens.sources.files import list_log_files
+
+    return list_log_files(spark, archive, start, end)
+
+
+def _range(files: DataFrame, start: str | None, end: str | None) -> tuple[str | None, str | None]:
     if start is None or end is None:
-        lo, hi = key_bounds(lines)
+        lo, hi = key_bounds(files)
         return start or lo, end or hi
     return start, end
 
@@ -156,7 +166,7 @@ def login_audit_report(spark: SparkSession, root: str, start: str | None = None,
     of the range replaces that file. Defaults: every file, the first
     audited report by name, the output root."""
     t = LogTables(spark, root)
-    start, end = _range(_lines(spark, t, archive, start, end), start, end)
+    start, end = _range(_files(spark, t, archive, start, end), start, end)
     if report_name is None:
         first = t.audited_endpoints.select(F.min("report_name")).first()
         report_name = first[0] if first else None
@@ -190,7 +200,7 @@ def hourly_host_counts_report(spark: SparkSession, root: str, hours: int | None
     if now is None and hours is not None:
         now = datetime.now()
     if now is None or hours is None:
-        lo, hi = key_bounds(lines)
+        lo, hi = key_bounds(_files(spark, t, archive))
         if now is None:
             now = parse_hour_key(hi) + timedelta(hours=1) if hi else datetime.now()
         if hours is None:
@@ -217,7 +227,7 @@ def daily_host_counts_report(spark: SparkSession, root: str, days: int | None =
     if now is None and days is not None:
         now = datetime.now()
     if now is None or days is None:
-        lo, hi = key_bounds(lines)
+        lo, hi = key_bounds(_files(spark, t, archive))
         if now is None:
             now = parse_hour_key(hi) + timedelta(hours=1) if hi else datetime.now()
         if days is None:

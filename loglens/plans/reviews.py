@@ -131,13 +131,15 @@ def anonymised_request_export(spark: SparkSession, root: str, secret: str | None
     a known address. Exports with one secret can be joined; without a secret a
     new random one is used and forgotten.
     """
-    key = hashlib.sha256((secret or secrets.token_hex(32)).encode()).hexdigest()
+    digest = hashlib.sha256((secret or secrets.token_hex(32)).encode()).hexdigest()
+    # As data of a table with one row: a literal would stand in every plan and event log.
+    key = spark.createDataFrame([(digest,)], "_key string")
 
     def token(kind: str, value: Column) -> Column:
-        inner = F.sha2(F.concat(F.lit(f"{key}:{kind}:"), value), 256)
-        return F.sha2(F.concat(F.lit(f"{key}:"), inner), 256)
+        inner = F.sha2(F.concat("_key", F.lit(f":{kind}:"), value), 256)
+        return F.sha2(F.concat("_key", F.lit(":"), inner), 256)
 
-    rows = typed_requests(spark, root).select(
+    rows = typed_requests(spark, root).join(F.broadcast(key)).select(
         "file_hour", "timestamp", token("client", F.col("remote_ip")).alias("client_token"),
         token("user", user_email("email")).alias("user_token"),
         "host", "path", "method", "protocol", "status", "request_time", "bytes_sent", "user_agent",

@@ -46,6 +46,14 @@ def read_log_lines(spark: SparkSession, root: str, start: str | None = None,
     )
 
 
+def list_log_files(spark: SparkSession, root: str, start: str | None = None,
+                   end: str | None = None) -> DataFrame:
+    """``file_name`` of the hourly files under ``root``, from the listing
+    alone: no file is opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", _glob_for(start, end)).load(root)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"))
+
+
 def read_log_files(spark: SparkSession, root: str, start: str | None = None,
                    end: str | None = None) -> DataFrame:
     """Typed requests of the hourly files in ``[start, end]``, malformed

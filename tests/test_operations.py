@@ -42,7 +42,7 @@ def test_catch_up_runs_pending_audits_once(spark, tables_root, scratch):
     from loglens.schema import TYPED_REQUEST_SCHEMA
     from loglens.sinks.csv import read_csv_report
 
-    for report_name, start, end, path in done[:3]:
+    for report_name, start, end, path, *_ in done[:3]:
         published = rows_of(read_csv_report(spark, path, TYPED_REQUEST_SCHEMA))
         direct = rows_of(login_audit_report(spark, tables_root, start, end, report_name,
                                             os.path.join(scratch, "direct")))

@@ -86,3 +86,45 @@ def test_automated_traffic_share(spark):
 def test_nothing_is_automated_without_listed_traffic(spark, tables):
     root = tables([request(), request(remote_ip="10.0.0.2")])
     assert [r["flagged"] for r in reviews.automated_traffic_share_daily(spark, root).collect()] == [0]
+
+
+def test_the_token_key_is_in_no_plan_or_event_log(tables, scratch):
+    """A session of its own, as the event log must be on from the start."""
+    import glob
+    import hashlib
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    root = tables([request(email="ann@x.y"), request(remote_ip="10.0.0.2")])
+    secret = "made up for this test"
+    os.makedirs(f"{scratch}/events")
+    code = f"""
+from pyspark.sql import SparkSession
+from loglens.plans import reviews
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.eventLog.enabled", "true")
+         .config("spark.eventLog.compress", "false").config("spark.eventLog.dir", "file://{scratch}/events").getOrCreate())
+out = reviews.anonymised_request_export(spark, {root!r}, {secret!r}, "{scratch}/export")
+assert out.count() == 2
+print(out._jdf.queryExecution().toString())
+spark.stop()
+"""
+    env = os.environ | {"PYTHONPATH": os.pathsep.join([str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH", "")])}
+    run = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True, timeout=300)
+    logs = [p for p in glob.glob(f"{scratch}/events/**", recursive=True) if os.path.isfile(p)]
+    text = run.stdout + "".join(open(p, encoding="utf-8", errors="replace").read() for p in logs)
+    assert "sha2" in text and hashlib.sha256(secret.encode()).hexdigest() not in text and secret not in text
+
+
+def test_one_wrong_year_is_harmless(spark, tables):
+    from datetime import datetime
+
+    from loglens.plans import analytics, models
+
+    days = [request(f"202603{d:02}07", f"2026-03-{d:02}T07:15:00Z") for d in range(2, 12) for _ in range(2)]
+    last = request("2026031123", "2026-03-11T23:15:00Z", host="b.x")
+    errors = [(*r[:8], 500, *r[9:]) for r in [request("2026030409", "2026-03-04T09:15:00Z")] * 12]
+    root = tables([*days, last, *errors, request("2026030207", "9999-12-31T23:15:00Z"), request("2026030207", "0001-01-01T00:15:00Z", host="b.x")])
+    forecast = {(r["host"], r["hour_start"]): r["forecast"] for r in models.hourly_volume_forecast(spark, root).collect()}
+    assert len(forecast) == 48 and forecast["a.x", datetime(2026, 3, 12, 7)] == 2.0
+    assert [(r["host"], r["errors"]) for r in analytics.error_spike_hours(spark, root).collect()] == [("a.x", 12)]
