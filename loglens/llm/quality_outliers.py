@@ -1,12 +1,14 @@
 """Quality rules: plain text rules plus robust multivariate outliers.
 
-Every document gets four text statistics. Two plain rules reject it outright
+Every document gets five text statistics. Two plain rules reject it outright
 (too short, or mostly repeated eight-word passages). Among the rest, the
 statistics of each language and source are compared with a
 minimum-covariance-determinant (MCD) estimate of that group's centre and
 covariance: the estimate comes from the half of the group that lies closest
 to it, so junk documents cannot stretch it, and a document whose Mahalanobis
-distance from it is extreme is rejected.
+distance from it is extreme is rejected. The search for that half starts from
+several places; of the halves found, the one with the smallest determinant
+counts.
 
 Everything is a built-in column expression or aggregation. A group is only
 ever reduced to sums and percentiles, so its size does not matter.
@@ -22,15 +24,15 @@ from pyspark.sql import functions as F
 from loglens.operators.lineage import Intermediates
 
 #: The transformed statistics that the distance is measured on.
-FEATURES = ("word_length", "symbols", "repeated_lines", "repeated_words")
+FEATURES = ("word_length", "symbols", "repeated_lines", "repeated_words", "stuttered_words")
 #: Spread that a statistic has at least, so that a group in which it hardly varies does not reject small deviations.
-LEAST_SPREAD = (0.10, 0.06, 0.20, 0.20)
-#: Squared distance up to which a document is kept: 99.9 % of a chi-square distribution with 4 degrees of freedom.
-MAX_DISTANCE2 = 18.47
-#: Times the estimate moves to the closest half of each group.
-STEPS = 3
-#: Makes the covariance of the closest half of normally distributed rows an estimate for all of them: 0.5 / P(chi-square with 6 degrees <= the median of that with 4).
-HALF_TO_ALL = 2.108
+LEAST_SPREAD = (0.10, 0.05, 0.20, 0.20, 0.10)
+#: Squared distance up to which a document is kept: 99.9 % of a chi-square distribution with 5 degrees of freedom.
+MAX_DISTANCE2 = 20.52
+#: The search starts at these percentiles of all statistics, and moves to the closest half of each group so often.
+STARTS, STEPS = (0.5, 0.25, 0.75), 3
+#: Makes the covariance of the closest half of normally distributed rows an estimate for all of them: 0.5 / P(chi-square with 7 degrees <= the median of that with 5).
+HALF_TO_ALL = 1.912
 #: Words that a document needs, and the percentage of its words that repeated windows may cover.
 LEAST_WORDS, MOST_REPEATED = 20, 30
 
@@ -50,7 +52,8 @@ def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:
     ``word_chars``: characters in words. ``n_symbols``: characters of
     ``#*$%&|<>``. ``n_dup_lines``: lines with a word that equal an earlier
     line. ``n_repeat_words``: words inside eight-word windows that occur at
-    least twice in the text, the first occurrence included.
+    least twice in the text, the first occurrence included. ``n_stuttered``:
+    words equal to the word before.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^ \x09-\x0D]"))
@@ -69,10 +72,12 @@ def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_hash"),
     )
     own += ["n_words", "n_dup_lines"]
-    windows = hashed.select(*own, F.when(
+    stuttered = F.filter("_hash", lambda h, i: h == F.get("_hash", i - 1))
+    windows = hashed.select(*own, F.size(stuttered).cast("long").alias("n_stuttered"), F.when(
         F.col("n_words") > 8,
         F.transform(F.sequence(F.lit(0), F.size("_hash") - 8), lambda i: F.xxhash64(*(F.get("_hash", i + k) for k in range(8)))),
     ).alias("_windows"))
+    own += ["n_stuttered"]
     # Only texts in which a window repeats go on to the sort.
     ordered = windows.select(*own, F.when(
         F.size(F.array_distinct("_windows")) < F.size("_windows"),
@@ -97,17 +102,18 @@ def _features() -> list[Column]:
     words = F.col("n_words") + 50.0
     return [
         F.log((F.col("word_chars") + 250.0) / words),
-        F.sqrt(F.col("n_symbols") / (F.col("word_chars") + 250.0)),
+        F.sqrt(F.col("n_symbols") / (F.col("word_chars") + 100.0)),
         F.sqrt(F.col("n_dup_lines") / (F.col("n_dup_lines") + 20.0)),
         F.sqrt(F.col("n_repeat_words") / words),
+        F.sqrt(F.col("n_stuttered") / words),
     ]
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Per group: the means ``c`` of the features, and the Cholesky factor
+    """Per group and start: the means ``c`` of the features, and the Cholesky factor
     ``l`` of their covariance with the least spread added."""
     n = len(FEATURES)
-    out = rows.groupBy("group").agg(
+    out = rows.groupBy("group", "start").agg(
         *(F.avg(f"x{i}").alias(f"c{i}") for i in range(n)),
         *((F.covar_pop(f"x{i}", f"x{j}") * HALF_TO_ALL).alias(f"v{i}{j}") for i in range(n) for j in range(i + 1)),
     )
@@ -117,7 +123,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
             for k in range(j):
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             out = out.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
-    return out.select("group", *(f"c{i}" for i in range(n)), *(f"l{i}{j}" for i in range(n) for j in range(i + 1)))
+    return out.select("group", "start", *(f"c{i}" for i in range(n)), *(f"l{i}{j}" for i in range(n) for j in range(i + 1)))
 
 
 def _distance2() -> Column:
@@ -150,19 +156,25 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     measured = rows.where(~F.col("base_failed")).select("group", *(x.alias(f"x{i}") for i, x in enumerate(_features())))
     n = range(len(FEATURES))
     # Estimates are stored: Spark then knows that they are small and broadcasts them, so the rows of a large group stay where they are.
-    # The start: medians as the centre, the least spread in every direction.
-    estimate = tables.save(measured.groupBy("group").agg(
-        *(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"c{i}") for i in n),
+    # The starts: percentiles as the centre, the least spread in every direction.
+    centres = measured.groupBy("group").agg(*(F.percentile_approx(f"x{i}", list(STARTS), 1000).alias(f"p{i}") for i in n))
+    estimate = tables.save(centres.select("group", F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1))).alias("start"), *(f"p{i}" for i in n)).select(
+        "group", "start", *(F.get(f"p{i}", "start").alias(f"c{i}") for i in n),
         *(F.lit(LEAST_SPREAD[i] if i == j else 0.0).alias(f"l{i}{j}") for i in n for j in range(i + 1)),
     ))
     for _ in range(STEPS):
-        near = measured.join(estimate, "group").select("group", *(f"x{i}" for i in n), _distance2().alias("d2"))
-        half = tables.save(near.groupBy("group").agg(F.percentile_approx("d2", 0.5, 1000).alias("half")))
-        estimate = tables.save(_estimate(near.join(half, "group").where("d2 <= half")))
+        near = measured.join(estimate, "group").select("group", "start", *(f"x{i}" for i in n), _distance2().alias("d2"))
+        half = tables.save(near.groupBy("group", "start").agg(F.percentile_approx("d2", 0.5, 1000).alias("half")))
+        estimate = tables.save(_estimate(near.join(half, ["group", "start"]).where("d2 <= half")))
+    # The product of the diagonal is the root of the determinant.
+    determinant = reduce(lambda a, b: a * b, (F.col(f"l{i}{i}") for i in n))
+    terms = [c for c in estimate.columns if c not in ("group", "start")]
+    best = estimate.groupBy("group").agg(F.min_by(F.struct(*terms), F.struct(determinant, "start")).alias("best"))
+    estimate = tables.save(best.select("group", "best.*"))
     judged = rows.select("*", *(x.alias(f"x{i}") for i, x in enumerate(_features()))).join(estimate, "group", "left")
     distance = F.when(~F.col("base_failed"), _distance2())
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stuttered", "base_failed",
         distance.alias("distance2"),
         (~F.col("base_failed") & (distance <= MAX_DISTANCE2)).alias("kept"),
     )

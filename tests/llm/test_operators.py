@@ -154,6 +154,41 @@ def test_languages_of_unseen_texts(spark):
     assert {k: v[0] for k, v in by_id(language_id.identify(unseen, model), "lang_pred").items()} == {1: "aa", 2: "bb", 3: "und", 4: "und"}
 
 
+def test_languages_match_brute_force(spark, monkeypatch):
+    import math
+    from collections import Counter
+
+    monkeypatch.setattr(language_id, "GROUP", 2)  # several groups of columns
+    # Texts made up of letters that differ by language; one language has no letters to learn from.
+    rng = random.Random(1)
+    rows = [(k, " ".join("".join(rng.choices(letters, k=4)) for _ in range(9)), lang) for k in range(8) for lang, letters in zip("vwxyz", ("abc", "bcd", "cde", "def", "ab"), strict=True)]
+    rows += [(90, "", "u"), (91, None, "t"), (92, "abc", None)]
+    models = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [m.languages for m in models] == [["u", "v"], ["w", "x"], ["y", "z"]]
+    grams = lambda text: Counter(int(g) for part in language_id._ngrams(text) for g in part)
+    seen = {lang: sum((grams(t) for _, t, own in rows if own == lang), Counter()) for lang in "uvwxyz"}
+    chance = lambda lang, g: math.log((seen[lang][g] + 0.5) / (seen[lang].total() + 0.5 * language_id.BUCKETS))
+    texts = ["abcab", "ded fe", "½ ² ①", "漢", "A", "b"]
+    found = by_id(language_id.identify(docs(spark, *texts), models), "lang_pred", "score")
+    for k, text in enumerate(texts):
+        likely = {lang: sum(n * chance(lang, g) for g, n in grams(text).items()) for lang in seen}
+        best = max(likely, key=likely.get)
+        want = ("und", 0.0) if k == 2 else (best, 1 / sum(math.exp(v - likely[best]) for v in likely.values()))
+        assert found[k] == (want[0], pytest.approx(want[1]))
+
+
+def test_held_out_languages_and_quality_of_given_documents(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    given = spark.read.parquet(f"{tables}/documents.parquet")
+    judged = queries.document_languages(spark, tables).join(given.select("doc_id", "lang"), "doc_id").where("held_out AND lang_pred != 'und'")
+    right, n = judged.where("lang_pred = lang").count(), judged.where("lang IS NOT NULL").count()
+    assert right >= 0.97 * n > 0
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    verdicts = queries.document_quality(spark, tables).join(labels, "doc_id").where("NOT base_failed")
+    kept = {r["quality"]: (r["n"], r["kept"]) for r in verdicts.groupBy("quality").agg(F.count(F.lit(1)).alias("n"), F.count_if("kept").alias("kept")).collect()}
+    assert kept[1][1] >= 0.99 * kept[1][0] and kept[0][1] <= 0.05 * kept[0][0]
+
+
 def test_licenses(spark):
     result = by_id(license_scan.scan_licenses(docs(
         spark, "x. Released under the MIT License. Again: under the mit-license!", "Licensed under the GNU General Public License, version 3",
