@@ -1,11 +1,13 @@
 """License scan with a positional index of rare words.
 
-Licence notices are known as word sequences. The document frequency of their
-words is counted over the whole corpus; each notice is indexed under its
-rarest words, with their positions. A file's words are looked up in that
-index: hits that agree on where a notice would start are a candidate, which
-counts if the notice's key phrase stands at that place. The score is the share
-of the notice's words found in place.
+Licences are known as passages of words (``license_texts``). The document
+frequency of their words is counted over the whole corpus; each passage is
+indexed under its rarest words, with their positions. A file's words are looked
+up in that index: hits that agree on where a passage would start are a
+candidate, which counts if the passage's key phrase stands at that place. A
+licence is found if all its passages are. Versions that share most of their text
+are told apart by the passages that only one has. The score is the share of the
+words found in place.
 
 Three labels (``mit``, ``apache-2``, ``cc-by-nc``) are also given wherever
 their base phrase stands, whatever the index says.
@@ -21,29 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.license_texts import LICENSES
+
 #: Phrases that give a label wherever they stand.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Opening words of common licence notices: label, notice, key phrase that must stand in it.
-NOTICES = [
-    ("mit", "released under the mit license", "mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted"),
-    ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
-    ("gpl", "licensed under the gnu general public license version", "gnu general public license"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", "gnu general public license"),
-    ("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
-    ("agpl", "under the terms of the gnu affero general public license", "gnu affero general public license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
-    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc0", "dedicated to the public domain under cc0 1 0", "under cc0"),
-    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
-    ("all-rights-reserved", "all rights reserved", "all rights reserved"),
-]
-#: Words under which each notice is indexed, and how many of them must agree on a place.
+#: All passages, each once.
+PASSAGES = list(dict.fromkeys(p for _, passages in LICENSES for p in passages))
+#: Words under which each passage is indexed, and how many of them must agree on a place.
 RARE_WORDS, AGREEING = 3, 2
-#: Share of a notice's words that must be found in place.
+#: Share of a passage's words that must be found in place.
 LEAST_SCORE = 0.6
 
 # On UTF-8 bytes lower() changes A-Z alone, and every other character is made of bytes from 0x80.
@@ -55,7 +44,7 @@ def _words(text: str | None) -> list[bytes]:
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = {w for _, notice, _ in NOTICES for w in _words(notice)}
+    known = {w for passage, _ in PASSAGES for w in _words(passage)}
     found: Counter[bytes] = Counter()
     for batch in batches:
         for text in batch["text"].to_pylist():
@@ -64,12 +53,12 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def rare_word_index(docs: DataFrame) -> dict[bytes, list[tuple[int, int]]]:
-    """For the rarest words of each notice in this corpus: (notice, position)."""
+    """For the rarest words of each passage in this corpus: (passage, position)."""
     counts = docs.select("text").mapInArrow(_frequencies, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequency = {r["word"].encode(): r["n"] for r in counts.collect()}  # at most the words of NOTICES
+    frequency = {r["word"].encode(): r["n"] for r in counts.collect()}  # at most the words of PASSAGES
     index = defaultdict(list)
-    for k, (_, notice, _) in enumerate(NOTICES):
-        words = _words(notice)
+    for k, (passage, _) in enumerate(PASSAGES):
+        words = _words(passage)
         for word in sorted(set(words), key=lambda w: (frequency.get(w, 0), w))[:RARE_WORDS]:
             index[word] += [(k, i) for i, w in enumerate(words) if w == word]
     return dict(index)
@@ -79,11 +68,23 @@ def _find(words: list[bytes], phrase: list[bytes], among: list[int]) -> list[int
     return [i for i in among if words[i : i + len(phrase)] == phrase]
 
 
+def _licences(found: dict[int, float]) -> dict[str, float]:
+    """Label and score of the licences whose passages were all ``found``,
+    without those whose passages another one holds with more besides."""
+    whole = [(label, {PASSAGES.index(p) for p in passages}) for label, passages in LICENSES]
+    whole = [(label, own) for label, own in whole if own <= found.keys()]
+    labels: dict[str, float] = {}
+    for label, own in whole:
+        if not any(own < other for _, other in whole):
+            labels[label] = max(labels.get(label, 0.0), sum(found[k] for k in own) / len(own))
+    return labels
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_base`` (places of the
     base phrases), ``first_word`` and ``last_word`` (the smallest and largest
     start among them, else NULL), ``base_labels``, ``labels`` and ``score``
-    (of the best notice; 1 if only a base phrase was found, 0 without labels).
+    (of the best licence; 1 if only a base phrase was found, 0 without labels).
 
     Only doc_id and text are read; NULL text counts as empty. Labels are
     distinct, sorted and joined by commas, empty if there are none.
@@ -94,7 +95,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         base = [(_words(p), label) for p, label in BASE_PHRASES.items()]
-        notices = [(label, _words(notice), _words(key)) for label, notice, key in NOTICES]
+        passages = [(_words(passage), _words(key)) for passage, key in PASSAGES]
         looked_up = {*index, *(p[0] for p, _ in base)}
         for batch in batches:
             out = []
@@ -105,25 +106,24 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                     for i, w in enumerate(words):
                         if w in looked_up:
                             places[w].append(i)
-                starts, base_labels, labels, score = [], set(), set(), 0.0
+                starts, base_labels, in_file = [], set(), {}
                 for phrase, label in base:
                     if found := _find(words, phrase, places[phrase[0]]):
                         starts += found
                         base_labels.add(label)
                 votes = Counter((k, i - at) for w, postings in index.items() for i in places[w] for k, at in postings)
                 for (k, start), n in votes.items():
-                    label, notice, key = notices[k]
-                    if n < AGREEING:
+                    passage, key = passages[k]
+                    if n < min(AGREEING, len(passage)):
                         continue
-                    here = range(max(start, 0), max(start, 0) + len(notice))
-                    in_place = sum(0 <= start + j < len(words) and words[start + j] == w for j, w in enumerate(notice)) / len(notice)
+                    here = range(max(start, 0), max(start, 0) + len(passage))
+                    in_place = sum(0 <= start + j < len(words) and words[start + j] == w for j, w in enumerate(passage)) / len(passage)
                     if in_place >= LEAST_SCORE and _find(words, key, here):
-                        labels.add(label)
-                        score = max(score, in_place)
-                if base_labels and not labels:
-                    score = 1.0
+                        in_file[k] = max(in_file.get(k, 0.0), in_place)
+                labels = _licences(in_file) if in_file else {}
+                score = max(labels.values(), default=1.0 if base_labels else 0.0)
                 join = lambda x: ",".join(sorted(x))
-                out.append((doc_id, len(words), len(starts), min(starts, default=None), max(starts, default=None), join(base_labels), join(base_labels | labels), score))
+                out.append((doc_id, len(words), len(starts), min(starts, default=None), max(starts, default=None), join(base_labels), join(base_labels | labels.keys()), score))
             columns = list(zip(*out, strict=True)) or [()] * 8
             kinds = [pa.int64()] * 5 + [pa.string()] * 2 + [pa.float64()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=[x.split()[0] for x in schema.split(", ")])

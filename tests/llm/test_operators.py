@@ -194,7 +194,38 @@ def test_licenses(spark):
         spark, "x. Released under the MIT License. Again: under the mit-license!", "Licensed under the GNU General Public License, version 3",
         "the gnu in the public park holds a general license", "CC BY-NC 4.0", "MIT",
     )), "n_words", "n_base", "first_word", "last_word", "base_labels", "labels")
-    assert result == {0: (11, 2, 2, 7, "mit", "mit"), 1: (9, 0, None, None, "", "gpl"), 2: (10, 0, None, None, "", ""), 3: (5, 1, 0, 0, "cc-by-nc", "cc-by-nc"), 4: (1, 0, None, None, "", "")}
+    assert result == {0: (11, 2, 2, 7, "mit", "mit"), 1: (9, 0, None, None, "", "gpl-3"), 2: (10, 0, None, None, "", ""), 3: (5, 1, 0, 0, "cc-by-nc", "cc-by-nc"), 4: (1, 0, None, None, "", "")}
+
+
+def test_license_versions_are_told_apart(spark):
+    from loglens.llm import license_texts as t
+
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."
+    bsd = ["Copyright (c) 2020, Jane Doe. All rights reserved.", t.BSD_GRANT[0], "1. " + t.BSD_SOURCE[0], "2. " + t.BSD_BINARY[0]]
+    endorse = "3. Neither the name of Jane Doe nor the names of its contributors " + t.BSD_ENDORSE[0]
+    texts = {
+        gnu.format("", 2): "gpl-2", gnu.format("", 3): "gpl-3", gnu.format("Lesser ", "2.1"): "lgpl-2.1", gnu.format("Affero ", 3): "agpl-3",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "gpl-2", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "gpl-3", "See the GNU General Public License.": "gpl",
+        "\n".join(bsd): "all-rights-reserved,bsd-2", "\n".join([*bsd, endorse]): "all-rights-reserved,bsd-3", t.BSD_GRANT[0]: "bsd",
+        "\n".join(p for p, _ in (t.MIT_GRANT, t.MIT_NOTICE, t.MIT_WARRANTY)).replace("Software", "Program", 1): "mit",
+        "general terms of the public license, gnu": "", "x " * 50_000 + gnu.format("", 3): "gpl-3",
+    }
+    assert by_id(license_scan.scan_licenses(docs(spark, *texts)), "labels") == {k: (label,) for k, label in enumerate(texts.values())}
+
+
+def test_base_phrases_match_brute_force(spark):
+    import re
+
+    rng, vocabulary = random.Random(9), "under the mit license apache version 2 cc by nc x é".split()
+    texts = [rng.choice([" ", "-", ", "]).join(rng.choices(vocabulary, k=60)).upper() for _ in range(40)]
+    texts += ["Under the MIT-License. under THE mit license2", "cc by nc cc by nc", "É under the mit license"]
+    want = {}
+    for k, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        found = [(i, label) for phrase, label in license_scan.BASE_PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in found]
+        want[k] = (len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in found})))
+    assert by_id(license_scan.scan_licenses(docs(spark, *texts)), "n_words", "n_base", "first_word", "last_word", "base_labels") == want
 
 
 def test_source_mix(spark):
