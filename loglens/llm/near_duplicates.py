@@ -8,11 +8,12 @@ candidates, and a link is confirmed on the full shingle sets. Linked documents
 form groups.
 
 Documents with equal sets are reduced to one before banding. In a bucket, every
-document is first compared with the most central one only. Buckets
-whose documents that leaves in more than one group are then compared across
-the groups, except where a document has too many shingles of its own to be
-linked at all. So no candidate link between groups goes untested, while large
-groups of similar texts do not turn into all their pairs.
+document is first compared with the most central one only. Documents of buckets
+that this leaves in more than one group are then compared across the groups, if
+they share one of their rarest shingles: two documents that are similar enough
+cannot differ in all of the rarest quarter. So no candidate link between groups
+goes untested, while large groups of similar texts do not turn into all their
+pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ LEAST_SIMILAR = 75
 PERMUTATIONS, BANDED, BAND = 192, 100, 5
 #: One bit of every value is a sketch. Candidates that differ in more of its 384 bits are not compared in full; at the least similarity 48 differ on average, and more than 74 once in 30,000 times.
 SKETCH, MOST_BITS = tuple(f"bits_{k}" for k in range(2 * PERMUTATIONS // 64)), 74
+#: Shingles are counted in so many buckets to tell how rare they are.
+COUNTERS = 1 << 20
 #: Shingles whose signature values are computed at once.
 CHUNK = 4096
 _FACTORS = (mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -87,12 +90,35 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            # 32 bits tell the shingles of two documents apart.
-            sets = [np.unique((s & np.uint64(0xFFFFFFFF)).astype(np.uint32)).view(np.int32) for s in _shingle_sets(part["text"])]
+            sets = [s.view(np.int64) for s in _shingle_sets(part["text"])]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.record_batch({"id": part["doc_id"], "shingles": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))})
 
 
+def _rarest(counts: np.ndarray, sets: DataFrame) -> DataFrame:
+    """``key`` and ``id``: the rarest shingles of each document, as many as two
+    linked documents cannot both miss. Any common order would do; a rare first
+    shingle is shared by few."""
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for id_, shingles in zip(batch["id"].to_pylist(), batch["shingles"], strict=True):
+                own = shingles.values.to_numpy()
+                needed = len(own) - -(-LEAST_SIMILAR * len(own) // 100) + 1
+                order = np.lexsort((own, shared.value[own & (COUNTERS - 1)]))[:needed]
+                yield pa.record_batch([pa.array(own[order]), pa.array(np.full(len(order), id_, np.int64))], names=["key", "id"])
+
+    return sets.mapInArrow(rarest, "key long, id long")
+
+
+def _across_groups(placed: DataFrame) -> DataFrame:
+    """The rows (key, id, group) of keys that several groups share, with the key's ``largest`` group."""
+    sizes = placed.groupBy("key", "group").count()
+    mixed = sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    return placed.join(mixed.select("key", "largest"), "key")
+
+
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and sketches leave it possible that two documents are linked."""
     differ = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in SKETCH), F.lit(0))
@@ -136,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     keys = classes.select("id", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = tables.save(keys.join(buckets, "key"))
-    sets = tables.save(rows.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<int>"))
+    sets = tables.save(rows.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
 
     # First each document and the most central one it shares a bucket with. The text that many are
     # copies of agrees with most of them in every band, so it is in the largest buckets.
@@ -148,28 +174,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = tables.save(_confirm(near.select(F.col("p.id").alias("a"), F.col("p.centre").alias("b")), sets))
     groups = _groups(links)
 
-    # Then, in buckets of more than one group, those outside the bucket's largest group and all others.
+    # Then the documents of buckets with more than one group, by the rare shingles they share.
     placed = tables.save(members.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("group", "id").alias("group")))
-    sizes = placed.groupBy("key", "group").count()
-    mixed = sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed_rows = mixed = tables.save(placed.join(mixed.select("key", "largest"), "key"))
-    # What no other of these documents holds bounds how similar a document can be to any of them.
-    shingles = sets.join(mixed.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-    own = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last").groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    linkable = tables.save(classes.select("id", "n", *SKETCH, "bands").join(mixed.select("id").distinct(), "id", "left_semi").join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own").where(100 * F.col("common") >= LEAST_SIMILAR * F.col("n")))
-    mixed = mixed.join(linkable, "id")
-    x, y = mixed.where(F.col("group") != F.col("largest")).alias("x"), mixed.alias("y")
+    waiting = tables.save(_across_groups(placed).select("id", "group").distinct())
+    held = sets.join(waiting, "id", "left_semi")
+    counts = np.zeros(COUNTERS, np.int64)
+    counter = F.col("shingle").bitwiseAND(COUNTERS - 1).alias("counter")
+    found = held.select(F.explode("shingles").alias("shingle")).groupBy(counter).count().toArrow()  # at most COUNTERS rows
+    counts[found["counter"].to_numpy()] = found["count"].to_numpy()
+    rare = tables.save(_across_groups(_rarest(counts, held).join(waiting, "id")).join(classes.select("id", "n", *SKETCH), "id"))
+    # Those outside the largest group of a shingle and all others that hold it.
+    x, y = rare.where(F.col("group") != F.col("largest")).alias("x"), rare.alias("y")
     once = (F.col("y.group") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
-    most = F.least("x.common", "y.common")
-    enough = 100 * most >= LEAST_SIMILAR * (F.col("x.n") + F.col("y.n") - most)
-    # A pair comes from one of the buckets it shares.
-    in_first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.key")
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & once & enough & _may_link("x", "y") & in_first)
+    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & once & _may_link("x", "y"))
     across = tables.save(across.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     more = tables.save(_confirm(across, sets))
     if more.limit(1).count():
         groups = _groups(links.union(more))
-    tables.drop(members, sets, placed, mixed_rows, linkable, across)
+    tables.drop(members, sets, placed, waiting, rare, across)
 
     named = classes.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("group", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

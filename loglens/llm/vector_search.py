@@ -3,8 +3,10 @@
 Vectors are cut into two halves, each quantised with a codebook of its own; a
 vector's cell is its pair of centroids. A query goes through the pairs in
 order of their summed nearness, taken from a heap, until the visited cells
-hold a given share of all entries, and these are ranked by their exact inner
-product.
+hold a given share of all entries. These are compared by compact codes of one
+byte a component, and the best of them are ranked again by the exact inner
+product of the original vectors, so only codes are copied to every block of
+queries.
 
 The cells that share a first centroid lie in one bucket. Buckets are split
 into blocks of bounded size, so a bucket that holds a third of all vectors is
@@ -31,6 +33,8 @@ CENTROIDS, SAMPLE, STEPS = 48, 20_000, 10
 SHARE, LEAST_ENTRIES = 0.5, 1000
 #: Entries and queries compared in one task.
 BLOCK = 8192
+#: For each neighbour wanted, so many are ranked by the original vectors.
+RERANKED = 2
 
 
 @dataclass
@@ -60,6 +64,24 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.asarray(vectors.flatten(), np.float64).reshape(len(vectors), -1)
 
 
+def _codes(x: np.ndarray) -> list[bytes]:
+    """Each vector's largest component, and all components in 127ths of it."""
+    most = np.abs(x).max(axis=1).astype(np.float32)
+    parts = np.round(x / np.abs(x).max(axis=1)[:, None] * 127).astype(np.int8)
+    return [m.tobytes() + p.tobytes() for m, p in zip(most, parts, strict=True)]
+
+
+def _decoded(codes: pd.Series) -> np.ndarray:
+    raw = np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1)
+    return raw[:, 4:].view(np.int8).astype(np.float32) * (np.ascontiguousarray(raw[:, :4]).view(np.float32) / 127)
+
+
+def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch[c].to_pylist())).reshape(batch.num_rows, -1) for c in ("query_vector", "vector"))
+        yield pa.record_batch([batch["query_id"], batch["vec_id"], pa.array((a * b).sum(axis=1))], names=["query_id", "vec_id", "score"])
+
+
 def _usable(vector: Column, size: int) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vector.isNotNull() & (F.size(vector) == size) & finite & F.exists(vector, lambda x: x != 0)
@@ -112,9 +134,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         for batch in batches:
             x = _matrix(batch["vector"])
             cells = [pa.array(_nearest(part, centres).astype(np.int32)) for part, centres in ((x[:, :half], first), (x[:, half:], second))]
-            yield pa.record_batch([batch["vec_id"], batch["query"], *cells, pa.array([v.tobytes() for v in x], pa.binary())], names=["vec_id", "query", "first", "second", "vector"])
+            yield pa.record_batch([batch["vec_id"], batch["query"], *cells, pa.array([v.tobytes() for v in x], pa.binary()), pa.array(_codes(x), pa.binary())], names=["vec_id", "query", "first", "second", "vector", "code"])
 
-    index = tables.save(rows.mapInArrow(assign, "vec_id long, query boolean, first int, second int, vector binary"))
+    index = tables.save(rows.mapInArrow(assign, "vec_id long, query boolean, first int, second int, vector binary, code binary"))
     entries = np.zeros((len(first), len(second)), np.int64)
     for r in index.groupBy("first", "second").count().collect():  # at most the pairs of centroids
         entries[r["first"], r["second"]] = r["count"]
@@ -132,22 +154,24 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
             kinds = [pa.int64(), pa.binary(), pa.int32(), pa.float64()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["query_id", "vector", "first", "least"])
 
+    most = k * RERANKED
+
     def compare(key: tuple, found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(found) and len(queries):
             found = found.sort_values("vec_id")
             ids, cells = found["vec_id"].to_numpy(), found["second"].to_numpy()
-            x = np.frombuffer(b"".join(found["vector"])).reshape(len(found), -1)
+            x = _decoded(found["code"])
             for start in range(0, len(queries), 256):
                 part = queries.iloc[start : start + 256]
                 own, q = part["query_id"].to_numpy(), np.frombuffer(b"".join(part["vector"])).reshape(len(part), -1)
-                score = q @ x.T
+                score = q.astype(np.float32) @ x.T
                 near = np.stack([shared.value.second @ v[half:] for v in q])  # the same sums as in traverse()
                 score[(near[:, cells] < part["least"].to_numpy()[:, None]) | (own[:, None] == ids)] = -np.inf
-                last = np.partition(score, -min(k, len(x)), axis=1)[:, -min(k, len(x))]
+                last = np.partition(score, -min(most, len(x)), axis=1)[:, -min(most, len(x))]
                 row, column = np.nonzero((score >= last[:, None]) & (score > -np.inf))
                 best = pd.DataFrame({"query_id": own[row], "vec_id": ids[column], "score": score[row, column]})
-                out.append(best.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k))
+                out.append(best.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(most))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     # Every block of entries in a bucket meets every block of the queries that visit it.
@@ -155,10 +179,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     query_blocks = int(-(-index.where("query").count() // BLOCK) or 1)
     deal = lambda id_, n: F.pmod(F.xxhash64(id_), n).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    candidates = index.select("vec_id", "first", "second", "vector", deal("vec_id", blocks).alias("block"), each(F.lit(query_blocks)).alias("query_block"))
+    candidates = index.select("vec_id", "first", "second", "code", deal("vec_id", blocks).alias("block"), each(F.lit(query_blocks)).alias("query_block"))
     visits = index.where("query").select("vec_id", "vector").mapInArrow(route, "query_id long, vector binary, first int, least double")
     visits = visits.select("*", deal("query_id", F.lit(query_blocks)).alias("query_block"), each(blocks).alias("block"))
     by = ["first", "block", "query_block"]
     found = candidates.groupBy(*by).cogroup(visits.groupBy(*by)).applyInPandas(compare, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= most).select("query_id", "vec_id").distinct()
+    queries = index.where("query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query_vector")).dropDuplicates(["query_id"])
+    found = best.join(index.select("vec_id", "vector"), "vec_id").join(queries, "query_id").mapInArrow(_exact, "query_id long, vec_id long, score double")
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -129,6 +129,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert by_id(near_duplicates.near_duplicate_groups(docs(spark, *texts)), "n_shingles", "component_id", "kept") == want
 
 
+def test_pairs_just_below_the_least_similarity_stay_few(spark, monkeypatch):
+    """Many documents that share two thirds of their text, and a chain of links among them."""
+    tested = []
+    confirm = near_duplicates._confirm
+    monkeypatch.setattr(near_duplicates, "_confirm", lambda pairs, sets: (tested.append(pairs.count()), confirm(pairs, sets))[1])
+    common, n = words(20, 150), 400
+    texts = [" ".join(common + words(1000 + k, 50)) for k in range(n)]
+    own = words(1000, 50)
+    texts += [" ".join(common + own[: 50 - 9 * k] + words(3000 + k, 9 * k)) for k in range(1, 4)]
+    result = by_id(near_duplicates.near_duplicate_groups(docs(spark, *texts)), "component_id")
+    assert {k for k, (group,) in result.items() if group != k} == {n, n + 1, n + 2} and result[n] == (0,)
+    assert sum(tested) < 20 * n  # all pairs would be about 200 * n
+
+
 def test_text_statistics(spark):
     window = "a b c d e f g h"
     result = by_id(quality_outliers.text_statistics(docs(spark, f"{window} x {window} y", "é# &\n\né# &\n ", "a " * 10, None), "doc_id"),
@@ -284,6 +298,22 @@ def test_neighbours_match_brute_force(spark):
     assert vector_search.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_recall_of_a_partial_visit(spark):
+    rng = np.random.default_rng(1)
+    # Vectors in loose groups, one of which holds a third; a few are very long.
+    centres = rng.normal(size=(40, 24))
+    x = centres[np.where(rng.random(6000) < 1 / 3, 0, rng.integers(0, 40, 6000))] + rng.normal(size=(6000, 24))
+    x[::997] *= 1e4
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert vector_search.SHARE * len(x) > vector_search.LEAST_ENTRIES  # so not all are visited
+    found = vector_search.nearest_neighbours(table, F.col("vec_id") % 20 == 0).toPandas()
+    scores = x[::20] @ x.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    want = {(q * 20, int(k)) for q in range(300) for k in np.argsort(-scores[q], kind="stable")[:20]}
+    assert len(found) == len(want) and len(want & set(zip(found["query_id"], found["vec_id"], strict=True))) >= 0.9 * len(want)
+    assert np.allclose(found["score"], (x[found["query_id"]] * x[found["vec_id"]]).sum(axis=1), rtol=1e-12)
+
+
 def test_traversal_visits_the_nearest_pairs_first():
     entries = np.ones((3, 3), int)
     visited = vector_search.traverse(np.array([1.0, 5.0, 3.0]), np.array([2.0, 0.0, 1.0]), entries, 4)
