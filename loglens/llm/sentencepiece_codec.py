@@ -26,9 +26,9 @@ MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 #: Words whose tokens a task remembers; beyond it the memory starts anew.
-REMEMBERED = 300_000
-#: Rows encoded together, to bound a task's memory.
-ROWS = 1000
+REMEMBERED = 200_000
+#: Rows read together, and new words encoded together: an encoded word takes many times its size.
+ROWS, WORDS = 250, 4096
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
 
 
@@ -91,7 +91,11 @@ class Codec:
         self.differing: set[str] = set()
 
     def _learn(self, parts: set[str]) -> None:
-        new = list(parts.difference(self.known))
+        unknown = list(parts.difference(self.known))
+        for start in range(0, len(unknown), WORDS):
+            self._encode_new(unknown[start : start + WORDS])
+
+    def _encode_new(self, new: list[str]) -> None:
         plain = [p[1:].replace(MARK, " ") for p in new] if self.by_word else new
         for part, own, reference in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), self.reference.encode(plain), strict=True):
             ids = own.ids
