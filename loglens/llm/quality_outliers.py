@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.lineage import Intermediates
+from loglens.operators.lookup import bounded_broadcast
 
 #: The transformed statistics that the distance is measured on.
 FEATURES = ("word_length", "symbols", "repeated_lines", "repeated_words", "stuttered_words")
@@ -155,7 +156,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     )
     measured = rows.where(~F.col("base_failed")).select("group", *(x.alias(f"x{i}") for i, x in enumerate(_features())))
     n = range(len(FEATURES))
-    # Estimates are stored: Spark then knows that they are small and broadcasts them, so the rows of a large group stay where they are.
+    # Estimates have one row per group and start. They are stored and counted, then broadcast, so the rows of a large group stay where they are.
     # The starts: percentiles as the centre, the least spread in every direction.
     centres = measured.groupBy("group").agg(*(F.percentile_approx(f"x{i}", list(STARTS), 1000).alias(f"p{i}") for i in n))
     estimate = tables.save(centres.select("group", F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1))).alias("start"), *(f"p{i}" for i in n)).select(
@@ -163,15 +164,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         *(F.lit(LEAST_SPREAD[i] if i == j else 0.0).alias(f"l{i}{j}") for i in n for j in range(i + 1)),
     ))
     for _ in range(STEPS):
-        near = measured.join(estimate, "group").select("group", "start", *(f"x{i}" for i in n), _distance2().alias("d2"))
+        near = measured.join(bounded_broadcast(estimate), "group").select("group", "start", *(f"x{i}" for i in n), _distance2().alias("d2"))
         half = tables.save(near.groupBy("group", "start").agg(F.percentile_approx("d2", 0.5, 1000).alias("half")))
-        estimate = tables.save(_estimate(near.join(half, ["group", "start"]).where("d2 <= half")))
+        estimate = tables.save(_estimate(near.join(bounded_broadcast(half), ["group", "start"]).where("d2 <= half")))
     # The product of the diagonal is the root of the determinant.
     determinant = reduce(lambda a, b: a * b, (F.col(f"l{i}{i}") for i in n))
     terms = [c for c in estimate.columns if c not in ("group", "start")]
     best = estimate.groupBy("group").agg(F.min_by(F.struct(*terms), F.struct(determinant, "start")).alias("best"))
     estimate = tables.save(best.select("group", "best.*"))
-    judged = rows.select("*", *(x.alias(f"x{i}") for i, x in enumerate(_features()))).join(estimate, "group", "left")
+    judged = rows.select("*", *(x.alias(f"x{i}") for i, x in enumerate(_features()))).join(bounded_broadcast(estimate), "group", "left")
     distance = F.when(~F.col("base_failed"), _distance2())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stuttered", "base_failed",

@@ -191,6 +191,17 @@ def test_languages_match_brute_force(spark, monkeypatch):
         assert found[k] == (want[0], pytest.approx(want[1]))
 
 
+def test_quality_leaves_documents_of_a_large_group_in_place(spark):
+    """Whatever size Spark expects the estimates to have, they travel to the documents."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = quality_outliers.quality_verdicts(docs(spark, *["word " * 30] * 5))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_held_out_languages_and_quality_of_given_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     given = spark.read.parquet(f"{tables}/documents.parquet")
