@@ -520,3 +520,75 @@ SELECT date, host, count(*) FILTER (substr(file_hour, 1, 8) = day) AS published,
   count(*) - count(*) FILTER (substr(file_hour, 1, 8) = day) AS missing, max(file_hour) AS settled_file_hour
 FROM dated WHERE day IN (SELECT substr(file_hour, 1, 8) FROM access_requests WHERE file_hour IS NOT NULL)
 GROUP BY date, day, host HAVING count(*) > count(*) FILTER (substr(file_hour, 1, 8) = day)"""
+
+
+VISITOR_RETURN_COHORTS_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+days AS (SELECT DISTINCT remote_ip, date FROM cd),
+firsts AS (SELECT remote_ip, min(date) AS first_date FROM days GROUP BY remote_ip),
+sizes AS (SELECT first_date, count(*) AS cohort_size FROM firsts GROUP BY first_date)
+SELECT first_date, CAST(date - first_date AS INTEGER) AS days_after, any_value(cohort_size) AS cohort_size,
+  count(*) AS returned, count(*) / any_value(cohort_size) AS share
+FROM days JOIN firsts USING (remote_ip) JOIN sizes USING (first_date) GROUP BY first_date, date"""
+
+SITE_AUDIENCE_OVERLAP_SQL = "WITH" + CLEAN_REQUESTS_CTE + """,
+v AS (SELECT DISTINCT remote_ip, regexp_replace(regexp_replace(lower(host), '[.]$', ''), ':[0-9]+$', '') AS site FROM clean),
+sizes AS (SELECT site, count(*) AS clients FROM v GROUP BY site),
+pairs AS (SELECT a.site AS site_a, b.site AS site_b, count(*) AS shared
+          FROM v a JOIN v b ON a.remote_ip = b.remote_ip AND a.site < b.site GROUP BY ALL)
+SELECT site_a, site_b, a.clients AS clients_a, b.clients AS clients_b, shared,
+  shared / (a.clients + b.clients - shared) AS overlap
+FROM pairs JOIN sizes a ON a.site = site_a JOIN sizes b ON b.site = site_b"""
+
+PAGE_TRANSITIONS_PER_HOST_SQL = "WITH" + CLEAN_REQUESTS_CTE + """,
+steps AS (
+  SELECT host, remote_ip, path, timestamp, lag(path) OVER w AS before, lag(timestamp) OVER w AS before_at,
+    lead(timestamp) OVER w AS after_at
+  FROM clean WHERE path IS NOT NULL WINDOW w AS (PARTITION BY host, remote_ip ORDER BY timestamp, path)),
+moves AS (
+  SELECT host, remote_ip, CASE WHEN timestamp <= before_at + INTERVAL 1800 SECOND THEN before END AS from_path, path AS to_path FROM steps
+  UNION ALL
+  SELECT host, remote_ip, path, NULL FROM steps WHERE after_at IS NULL OR after_at > timestamp + INTERVAL 1800 SECOND)
+SELECT host, from_path, to_path, count(*) AS transitions, count(DISTINCT remote_ip) AS clients FROM moves GROUP BY ALL"""
+
+OUTAGE_IMPACT_REPORT_SQL = "WITH" + CLEAN_REQUESTS_CTE + """,
+checks AS (
+  SELECT host, timestamp, status IS NULL OR status < 200 OR status > 399 AS failed FROM typed
+  WHERE timestamp IS NOT NULL AND contains(host, '.') AND user_agent IN (SELECT user_agent FROM monitor_agents)),
+numbered AS (
+  SELECT *, count(*) FILTER (NOT failed) OVER (PARTITION BY host ORDER BY timestamp, failed DESC
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS passed FROM checks),
+down AS (SELECT host, passed, min(timestamp) AS outage_start, count(*) AS failed_checks FROM numbered WHERE failed GROUP BY host, passed),
+outages AS (
+  SELECT d.host, outage_start, failed_checks,
+    (SELECT min(n.timestamp) FROM numbered n WHERE n.host = d.host AND NOT n.failed AND n.passed = d.passed + 1) AS recovered_at
+  FROM down d)
+SELECT o.host, outage_start, recovered_at, failed_checks, count(c.remote_ip) AS requests,
+  count(c.remote_ip) FILTER (c.status BETWEEN 500 AND 599) AS server_errors, count(DISTINCT c.remote_ip) AS clients
+FROM outages o LEFT JOIN clean c ON c.host = o.host AND c.timestamp >= outage_start
+  AND (recovered_at IS NULL OR c.timestamp < recovered_at)
+GROUP BY o.host, outage_start, recovered_at, failed_checks"""
+
+LOGIN_AUDIT_USERS_SQL = "WITH" + TYPED_REQUESTS_CTE + f""",
+u AS (SELECT *, {USER_EMAIL_EXPR} AS person FROM typed),
+logins AS (
+  SELECT row_number() OVER () AS id, e.report_name, u.timestamp, u.remote_ip, u.status, u.person
+  FROM u JOIN audited_endpoints e ON u.host = e.host AND u.path = e.path),
+found AS (
+  SELECT l.id, count(DISTINCT f.person) AS candidates, min((f.timestamp, f.person)) FILTER (f.person IS NOT NULL) AS earliest
+  FROM logins l JOIN u f ON f.remote_ip = l.remote_ip AND f.timestamp BETWEEN l.timestamp AND l.timestamp + INTERVAL 1800 SECOND
+  GROUP BY l.id)
+SELECT report_name, timestamp, remote_ip, status, coalesce(person, earliest[2]) AS user_email,
+  CASE WHEN person IS NOT NULL THEN 'own' WHEN earliest IS NOT NULL THEN 'later' END AS source,
+  coalesce(candidates, CAST(person IS NOT NULL AS BIGINT)) AS candidates
+FROM logins LEFT JOIN found USING (id)"""
+
+TRAFFIC_SUMMARY_REPORT_SQL = "WITH" + CLEAN_WITH_DATE_CTE + f"""
+SELECT date, host, count(*) AS requests, count(DISTINCT remote_ip) AS clients, count(DISTINCT {USER_EMAIL_EXPR}) AS users,
+  CAST(sum(bytes_sent) AS BIGINT) AS bytes_sent
+FROM cd GROUP BY CUBE (date, host)"""
+
+EXPIRE_OLD_REQUESTS_SQL = "WITH" + CLEAN_WITH_DATE_CTE + """,
+kept AS (SELECT strftime(strptime(substr(max(file_hour), 1, 8), '%Y%m%d') - INTERVAL 6 DAY, '%Y%m%d') AS first_day FROM access_requests)
+SELECT date, host, count(*) FILTER (substr(file_hour, 1, 8) < first_day) AS archived,
+  count(*) FILTER (substr(file_hour, 1, 8) >= first_day) AS live, count(*) AS request_count
+FROM cd, kept GROUP BY date, host"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglens.functions.text import user_email
 from loglens.functions.time import date_of, hour_of
 from loglens.operators import noise
 from loglens.operators.lookup import bounded_broadcast
@@ -36,6 +37,11 @@ DAILY_COUNTS_SCHEMA = T.StructType([
     T.StructField("request_count", T.LongType()),
 ])
 
+TRAFFIC_SUMMARY_SCHEMA = T.StructType([
+    T.StructField("date", T.DateType()), T.StructField("host", T.StringType()),
+    *(T.StructField(name, T.LongType()) for name in ("requests", "clients", "users", "bytes_sent")),
+])
+
 # Row order of the time-ordered extracts: time first (unparseable first),
 # ties broken by the remaining columns in order.
 def time_order() -> list:
@@ -254,3 +260,20 @@ def export_csv_report(spark: SparkSession, root: str, output: str | None = None)
     path = output or _default_report_path(spark, "daily_host_counts_export")
     order = [F.desc("date"), F.desc("request_count"), F.asc("host")]
     return _publish(counts, path, DAILY_COUNTS_SCHEMA, order)
+
+
+def traffic_summary_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Requests, distinct clients and users, and bytes per day and host, with
+    true subtotals per day (host null), per host (date null) and overall (both
+    null), as one CSV file: a client seen on two days counts once in a
+    subtotal over both."""
+    t = LogTables(spark, root)
+    clean = noise.clean_requests(t.access_requests, t.scanner_addresses, t.monitor_agents)
+    # The four levels are built from one row per client, user, host and day.
+    visits = clean.groupBy(date_of("timestamp").alias("date"), "host", "remote_ip", user_email("email").alias("user")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes_sent").alias("bytes_sent"))
+    levels = visits.cube("date", "host").agg(
+        F.sum("requests").alias("requests"), F.countDistinct("remote_ip").alias("clients"),
+        F.countDistinct("user").alias("users"), F.sum("bytes_sent").alias("bytes_sent"))
+    path = output or _default_report_path(spark, "traffic_summary")
+    return _publish(levels, path, TRAFFIC_SUMMARY_SCHEMA, [F.asc_nulls_last("date"), F.asc_nulls_last("host")])

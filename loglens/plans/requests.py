@@ -246,7 +246,7 @@ def scanner_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _monitor_checks(spark: SparkSession, root: str) -> DataFrame:
+def monitor_checks(spark: SparkSession, root: str) -> DataFrame:
     """Typed requests of the listed uptime monitors; ``failed`` if the status
     is NULL or outside 200-399."""
     t = LogTables(spark, root)
@@ -262,7 +262,7 @@ def _monitor_checks(spark: SparkSession, root: str) -> DataFrame:
 def monitor_check_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Uptime-monitor checks and failed checks (status NULL or outside
     200-399) per host, date and hour."""
-    return _monitor_checks(spark, root).groupBy(
+    return monitor_checks(spark, root).groupBy(
         "host", date_of("timestamp").alias("date"), hour_of("timestamp").alias("hour")
     ).agg(
         F.count(F.lit(1)).alias("checks"),
@@ -275,7 +275,7 @@ def host_failure_streaks_daily(spark: SparkSession, root: str) -> DataFrame:
     and times of the longest run of failed checks in a row (the earliest of
     equally long ones). Checks at the same time count failed ones first."""
     day = ["host", "date"]
-    checks = _monitor_checks(spark, root).withColumn("date", date_of("timestamp"))
+    checks = monitor_checks(spark, root).withColumn("date", date_of("timestamp"))
     in_order = Window.partitionBy(*day).orderBy("timestamp", F.desc("failed")).rowsBetween(Window.unboundedPreceding, 0)
     # Failed checks with as many passed ones before them are one streak.
     streaks = checks.withColumn("passed", F.count(F.when(~F.col("failed"), 1)).over(in_order)).groupBy(*day, "passed").agg(

@@ -14,6 +14,7 @@ staging folder - made by this call - is removed.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -103,6 +104,13 @@ def publish_file(spark: SparkSession, folder: str, path: str, columns: list[str]
     return path
 
 
+def publish_files(spark: SparkSession, paths: dict[str, str], columns: list[str]) -> None:
+    """:func:`publish_file` for many reports, ``paths`` being folder -> path.
+    Renames wait for the file system, so several run at a time."""
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(lambda item: publish_file(spark, *item, columns), paths.items()))
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a staging folder this library created in the same run."""
     _, conf, p = _hadoop_path(spark, folder)

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duck, normalise, rows_of
-from loglens.plans import analytics, lines, operations, reference_sql, requests, reviews, steps
+from loglens.plans import analytics, lines, operations, reference_sql, reports, requests, reviews, steps, visitors
 
 JOBS = {
     "typed_requests": requests.typed_requests,
@@ -64,6 +64,13 @@ JOBS = {
     "query_parameter_usage": reviews.query_parameter_usage,
     "site_inventory": reviews.site_inventory,
     "reissue_daily_counts": operations.reissue_daily_counts,
+    "expire_old_requests": operations.expire_old_requests,
+    "traffic_summary_report": reports.traffic_summary_report,
+    "visitor_return_cohorts": visitors.visitor_return_cohorts,
+    "site_audience_overlap": visitors.site_audience_overlap,
+    "page_transitions_per_host": visitors.page_transitions_per_host,
+    "outage_impact_report": visitors.outage_impact_report,
+    "login_audit_users": visitors.login_audit_users,
     "scan_hour_range": steps.scan_hour_range,
     "scan_skip_missing_hours": steps.scan_skip_missing_hours,
     "strip_timezone": steps.strip_timezone,
