@@ -88,3 +88,8 @@ def test_single_file_write_keeps_the_scan_parallel(spark, scratch):
              for s in tracker.getJobInfo(j).stageIds if tracker.getStageInfo(s)]
     # the scan and filter ran as four tasks; only the writer is single
     assert max(tasks) == 4
+
+
+def test_sample_sorts_only_small_keys(spark, root):
+    plan = physical(analytics.sample_requests_per_host_daily(spark, root))
+    assert plan.index("WindowGroupLimit") < plan.index("_below")
