@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir
-from loglens.plans import analytics, lines, reports, requests
+from loglens.plans import analytics, lines, reports, requests, visitors
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -90,6 +90,11 @@ def test_single_file_write_keeps_the_scan_parallel(spark, scratch):
     assert max(tasks) == 4
 
 
+@pytest.mark.parametrize("job", [requests.duplicate_request_rows, visitors.login_audit_users], ids=lambda j: j.__name__)
+def test_rows_without_a_partner_are_not_shuffled(spark, root, job):
+    assert "bitmap_construct_agg" in physical(job(spark, root))
+
+
 def test_sample_sorts_only_small_keys(spark, root):
     plan = physical(analytics.sample_requests_per_host_daily(spark, root))
     assert plan.index("WindowGroupLimit") < plan.index("_below")
