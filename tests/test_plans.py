@@ -98,3 +98,7 @@ def test_rows_without_a_partner_are_not_shuffled(spark, root, job):
 def test_sample_sorts_only_small_keys(spark, root):
     plan = physical(analytics.sample_requests_per_host_daily(spark, root))
     assert plan.index("WindowGroupLimit") < plan.index("_below")
+
+
+def test_transitions_are_not_stored_between_steps(spark, root):
+    assert "loglens-intermediate" not in visitors.page_transitions_per_host(spark, root)._jdf.queryExecution().toString()
