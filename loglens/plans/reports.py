@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -269,11 +269,26 @@ def traffic_summary_report(spark: SparkSession, root: str, output: str | None =
     subtotal over both."""
     t = LogTables(spark, root)
     clean = noise.clean_requests(t.access_requests, t.scanner_addresses, t.monitor_agents)
-    # The four levels are built from one row per client, user, host and day.
-    visits = clean.groupBy(date_of("timestamp").alias("date"), "host", "remote_ip", user_email("email").alias("user")).agg(
+    # One row per visitor (a client address or a user), day and host.
+    visitor = F.explode(F.array(
+        F.struct(F.lit(False).alias("is_user"), F.col("remote_ip").alias("name")),
+        F.struct(F.lit(True).alias("is_user"), user_email("email").alias("name")))).alias("visitor")
+    visits = clean.select(date_of("timestamp").alias("date"), "host", "bytes_sent", visitor).select(
+        "date", "host", "bytes_sent", "visitor.*").where("name IS NOT NULL").groupBy("is_user", "name", "date", "host").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("bytes_sent").alias("bytes_sent"))
-    levels = visits.cube("date", "host").agg(
-        F.sum("requests").alias("requests"), F.countDistinct("remote_ip").alias("clients"),
-        F.countDistinct("user").alias("users"), F.sum("bytes_sent").alias("bytes_sent"))
+    # In a subtotal a visitor counts at its first row there, so each subtotal is a sum.
+    seen = F.lag("date").over(Window.partitionBy("is_user", "name").orderBy("date", "host"))
+    seen_on_host = F.lag("date").over(Window.partitionBy("is_user", "name", "host").orderBy("date"))
+    firsts = visits.withColumn("seen", seen).withColumn("seen_on_host", seen_on_host)
+    counted_in = {0: F.lit(True), 1: F.col("seen").isNull() | (F.col("seen") < F.col("date")),
+                  2: F.col("seen_on_host").isNull(), 3: F.col("seen").isNull()}  # by grouping_id of date and host
+    kinds = {"clients": ~F.col("is_user"), "users": F.col("is_user")}
+    per_host = firsts.groupBy("date", "host").agg(
+        *(F.sum(F.when(kinds["clients"], F.col(c))).alias(c) for c in ("requests", "bytes_sent")),
+        *(F.count(F.when(kind & first, 1)).alias(f"{name}_{level}") for name, kind in kinds.items() for level, first in counted_in.items()))
+    summed = per_host.cube("date", "host").agg(
+        F.grouping_id().alias("level"), *(F.sum(c).alias(c) for c in per_host.columns[2:]))
+    at_level = lambda name: F.coalesce(*(F.when(F.col("level") == level, F.col(f"{name}_{level}")) for level in counted_in)).alias(name)
+    levels = summed.select("date", "host", "requests", at_level("clients"), at_level("users"), "bytes_sent")
     path = output or _default_report_path(spark, "traffic_summary")
     return _publish(levels, path, TRAFFIC_SUMMARY_SCHEMA, [F.asc_nulls_last("date"), F.asc_nulls_last("host")])

@@ -102,3 +102,10 @@ def test_sample_sorts_only_small_keys(spark, root):
 
 def test_transitions_are_not_stored_between_steps(spark, root):
     assert "loglens-intermediate" not in visitors.page_transitions_per_host(spark, root)._jdf.queryExecution().toString()
+
+
+def test_summary_copies_no_visitor_for_its_subtotals(spark, root, monkeypatch):
+    monkeypatch.setattr(reports, "_publish", lambda levels, *_: levels)
+    plan = physical(reports.traffic_summary_report(spark, root, output="unused"))
+    expanded = [line for line in plan.split("\n") if "Expand" in line]
+    assert expanded and not any("remote_ip" in line or "name#" in line for line in expanded)
