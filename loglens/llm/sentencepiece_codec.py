@@ -4,15 +4,16 @@ The model file is parsed as a protobuf and rebuilt as a ``tokenizers``
 pipeline: its normaliser, the ``▁`` marker for spaces, its merge order (BPE
 models) or piece scores (unigram models), and byte fallback. No piece has a
 ``▁`` after another character, so a text's tokens are those of its words with
-the spaces before them. Each batch's distinct words are encoded together, on
-several threads, compared with what the SentencePiece library itself returns,
-and put back in place.
+the spaces before them. Each batch's new words are encoded as one text with a
+BPE model, compared with what the SentencePiece library itself returns, and put
+back in place.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 #: Words whose tokens a task remembers; beyond it the memory starts anew.
 REMEMBERED = 200_000
-#: Rows read together, and new words encoded together: an encoded word takes many times its size.
-ROWS, WORDS = 250, 4096
+#: Rows read together, and new words encoded together: a call costs more than a word, a long text more than its words.
+ROWS, WORDS = 250, 256
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
 
 
@@ -82,6 +83,11 @@ class Codec:
         )
         if self.by_word:
             self.tokenizer.normalizer = None  # encode() sets the markers itself, once a text
+        # BPE merges look at no other word, so many words can be encoded as one text. With the marker among the pieces,
+        # each word starts with a marked one. Unigram scores add up over a text, where rounding could change the ids.
+        self.joined = self.by_word and proto.trainer_spec.model_type == BPE and any(p.piece == MARK and p.type == NORMAL for p in proto.pieces)
+        self.marked = np.array([p.piece[:1] == MARK for p in proto.pieces])
+        self.blank = np.array([p.piece.strip(MARK) == "" for p in proto.pieces])
         self.prefix = spec.add_dummy_prefix
         self.bytes = [
             bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else b"" if p.type == CONTROL else p.piece.replace(MARK, " ").encode()
@@ -91,11 +97,30 @@ class Codec:
         self.differing: set[str] = set()
 
     def _learn(self, parts: set[str]) -> None:
-        unknown = list(parts.difference(self.known))
-        for start in range(0, len(unknown), WORDS):
-            self._encode_new(unknown[start : start + WORDS])
-
-    def _encode_new(self, new: list[str]) -> None:
+        unknown = parts.difference(self.known)
+        if self.joined:
+            ends = {p for p in unknown if p[-1] == MARK}  # spaces at a text's end would run into the next word
+            self._encode_each(list(ends))
+            unknown -= ends
+        new, encode = list(unknown), self._encode_joined if self.joined else self._encode_each
+        for start in range(0, len(new), WORDS):
+            encode(new[start : start + WORDS])
+
+    def _encode_joined(self, new: list[str]) -> None:
+        """Encodes words as one text, or each by itself if SentencePiece gives other ids for it."""
+        text = "".join(new)
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        if found != self.reference.encode(text[1:].replace(MARK, " ")):
+            self._encode_each(new)
+            return
+        ids = np.array(found, np.int32)
+        starts = self.marked[ids]
+        starts[1:] &= ~self.blank[ids[:-1]]
+        cuts = [*(np.flatnonzero(starts) * ids.itemsize).tolist(), ids.nbytes]
+        data = ids.tobytes()
+        self.known.update(zip(new, (data[a:b] for a, b in pairwise(cuts)), strict=True))
+
+    def _encode_each(self, new: list[str]) -> None:
         plain = [p[1:].replace(MARK, " ") for p in new] if self.by_word else new
         for part, own, reference in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), self.reference.encode(plain), strict=True):
             ids = own.ids
@@ -110,7 +135,7 @@ class Codec:
         if len(self.known) > REMEMBERED:
             self.known, self.differing = {}, set()
         split = [(_WORD.findall(MARK + t.replace(" ", MARK)) if self.by_word else [t]) if t else [] for t in texts]
-        self._learn({p for parts in split for p in parts})
+        self._learn(set().union(*split))
         known, differing = self.known, self.differing
         return [(np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32), not differing or differing.isdisjoint(parts)) for parts in split]
 

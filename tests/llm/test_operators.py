@@ -276,6 +276,44 @@ def test_sentencepiece_round_trip_and_reference(spark):
     assert by_id(back, "text") == by_id(table, "text")
 
 
+def test_new_words_are_encoded_as_few_texts():
+    """A call for each word took most of the time."""
+    with open(queries.model_path(), "rb") as f:
+        codec = sentencepiece_codec.Codec(f.read())
+    real, given = codec.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return real.encode_batch_fast(texts, **options)
+
+    codec.tokenizer = Counting()
+    # Made up for this test: runs of spaces, markers, control pieces and characters that no piece has.
+    odd = [" ", "  ", "▁", "\n", "\t", "\0", "<s>", "<0x41>", "漢", "😀", "e\u0301", '"},', "1234"]
+    rng = random.Random(3)
+    texts = [" ".join(words(k, 50)) + "".join(rng.choices(odd, k=12)) for k in range(100)]
+    encoded = codec.encode(texts)
+    assert [ids.tolist() for ids, _ in encoded] == codec.reference.encode(texts) and all(same for _, same in encoded)
+    assert len(codec.known) > 5000 and len(given) < 100
+
+
+def test_only_texts_with_a_differing_word_are_told_apart():
+    with open(queries.model_path(), "rb") as f:
+        codec = sentencepiece_codec.Codec(f.read())
+    real = codec.reference
+
+    class Other:
+        """Gives one word other ids than the model does."""
+
+        def encode(self, texts):
+            return [self.encode(t) for t in texts] if isinstance(texts, list) else real.encode(texts.replace("odd", "even"))
+
+    codec.reference = Other()
+    encoded = codec.encode(["one two", "two odd three", "three one"])
+    assert [same for _, same in encoded] == [True, False, True]
+    assert [ids.tolist() for ids, _ in encoded] == real.encode(["one two", "two odd three", "three one"])
+
+
 def test_unigram_models_are_rebuilt():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2 as pb
