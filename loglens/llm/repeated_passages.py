@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,40 +29,62 @@ from loglens.llm.word_hashes import hash_windows, hash_words, slices
 from loglens.operators.lineage import Intermediates
 
 WINDOW, BLOCK, IN_A_ROW = 20, 5, 3
-#: Binary logarithm of the bits of the block index.
-INDEX_BITS = 28
+#: Binary logarithms of the bits of the block index, and of one part of it.
+INDEX_BITS, PART_BITS = 28, 19
 #: Windows are compared in groups by hash: at least so many groups, of about so many words of text.
-LEAST_GROUPS, GROUP_WORDS = 256, 1 << 22
-#: Bits that one bitmap row holds in Spark's bitmap functions.
-BITMAP = 32768
+LEAST_GROUPS, GROUP_WORDS = 256, 1 << 21
+#: Text bytes that a task works on at once, next to the block index that it holds.
+TEXT_BYTES = 1 << 21
 
 
 def _bit(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - INDEX_BITS)).astype(np.int64)
 
 
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of sorted keys, and where each but the first begins."""
+    cuts = np.flatnonzero(np.diff(keys)) + 1
+    return keys[np.concatenate([[0], cuts])] if len(keys) else keys, cuts
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    return [x.tobytes() for x in np.split(values, cuts)] if len(values) else []
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The index bits of all blocks, packed by part of the index. A bit stands
+    once for each slice of text, or twice if several of its blocks have it."""
     for batch in batches:
-        for part in slices(batch):
-            hashes, _, place = hash_windows(*hash_words(part["text"]), BLOCK)
+        for texts in slices(batch, size=TEXT_BYTES):
+            hashes, _, place = hash_windows(*hash_words(texts["text"]), BLOCK)
             bits, n = np.unique(_bit(hashes[place % BLOCK == 0]), return_counts=True)
-            yield pa.record_batch({"bit": bits + 1, "n": n.astype(np.int64)})
+            parts, cuts = _runs(bits >> PART_BITS)
+            n_blocks = [int(x.sum()) for x in np.split(n, cuts)] if len(n) else []
+            twice = np.minimum(n, 2)
+            low = np.repeat(bits & ((1 << PART_BITS) - 1), twice).astype(np.int32)
+            packed = _packed(low, np.cumsum(twice)[cuts - 1])
+            yield pa.record_batch({"part": pa.array(parts, pa.int64()), "bits": pa.array(packed, pa.binary()), "n": pa.array(n_blocks, pa.int64())})
+
+
+def _index_part(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    n = np.bincount(np.frombuffer(b"".join(rows["bits"]), np.int32), minlength=1 << PART_BITS)
+    seen, again = (np.packbits(n > least, bitorder="little").tobytes() for least in (0, 1))
+    return pd.DataFrame({"part": [key[0]], "seen": [seen], "again": [again], "n": [rows["n"].sum()]})
 
 
 def _block_index(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     """Bitmaps of the blocks that occur, and that occur again; the number of blocks."""
     tables = Intermediates(texts.sparkSession)
-    counts = tables.save(texts.mapInArrow(_blocks, "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n")))
-    maps = []
-    for found in (counts, counts.where("n > 1")):
-        bitmap = np.zeros((1 << INDEX_BITS) // 8, np.uint8)
-        rows = found.groupBy(F.bitmap_bucket_number("bit").alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-        for row in rows.toLocalIterator():  # at most 2 ** INDEX_BITS bits
-            bitmap[(row["k"] - 1) * BITMAP // 8 : row["k"] * BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
-        maps.append(bitmap)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    tables.drop(counts)
-    return *maps, total
+    blocks = texts.mapInArrow(_blocks, "part long, bits binary, n long")
+    parts = tables.save(blocks.groupBy("part").applyInPandas(_index_part, "part long, seen binary, again binary, n long"))
+    seen, again = np.zeros((2, (1 << INDEX_BITS) // 8), np.uint8)
+    total, size = 0, (1 << PART_BITS) // 8
+    for row in parts.toLocalIterator():  # at most 2 * 2 ** INDEX_BITS bits
+        for bitmap, bits in ((seen, row["seen"]), (again, row["again"])):
+            bitmap[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(bits, np.uint8)
+        total += row["n"]
+    tables.drop(parts)
+    return seen, again, total
 
 
 def _anchored(words: np.ndarray, counts: np.ndarray, seen: np.ndarray, again: np.ndarray) -> np.ndarray:
@@ -78,9 +101,8 @@ def _anchored(words: np.ndarray, counts: np.ndarray, seen: np.ndarray, again: np
 
 def _by_document(ids: np.ndarray, starts: np.ndarray) -> tuple[list[int], list[bytes]]:
     order = np.argsort(ids, kind="stable")
-    ids, starts = ids[order], starts[order].astype(np.int32)
-    cuts = np.flatnonzero(np.diff(ids)) + 1
-    return ids[np.concatenate([[0], cuts])].tolist() if len(ids) else [], [s.tobytes() for s in np.split(starts, cuts)] if len(ids) else []
+    doc_ids, cuts = _runs(ids[order])
+    return doc_ids.tolist(), _packed(starts[order].astype(np.int32), cuts)
 
 
 def _later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,6 +116,29 @@ def _later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.
     return order, first, (ids != ids[earliest]) | (starts != starts[earliest])
 
 
+def _probe(batches: Iterator[pa.RecordBatch], index: Broadcast, groups: int) -> Iterator[pa.RecordBatch]:
+    """The windows with anchors: rows with a ``part`` hold the earliest place of
+    each distinct window, rows with a ``doc_id`` the repeats found already."""
+    names = ["part", "doc_id", "hashes", "ids", "starts"]
+    for batch in batches:
+        for texts in slices(batch, size=TEXT_BYTES):
+            words, counts = hash_words(texts["text"])
+            if not len(words):
+                continue
+            hashes, text, place = hash_windows(words, counts, WINDOW)
+            held = _anchored(words, counts, *index.value)[(np.cumsum(counts) - counts)[text] + place]
+            hashes, ids, place = hashes[held], texts["doc_id"].to_numpy()[text[held]], place[held].astype(np.int32)
+            order, first, later = _later(hashes, ids, place)
+            doc_ids, packed = _by_document(ids[order[later]], place[order[later]])
+            none = [None] * len(doc_ids)
+            yield pa.record_batch([pa.array(c, t) for c, t in zip((none, doc_ids, none, none, packed), (pa.int64(), pa.int64(), *[pa.binary()] * 3), strict=True)], names=names)
+            order = order[first]
+            hashes, ids, place = hashes[order], ids[order], place[order]
+            # The order is by hash, so each group is one range of it.
+            keys, cuts = _runs((hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32))
+            yield pa.record_batch([pa.array(keys.astype(np.int64)), pa.nulls(len(keys), pa.int64()), *(pa.array(_packed(x, cuts), pa.binary()) for x in (hashes, ids, place))], names=names)
+
+
 def _resolve(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     hashes, ids, starts = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("hashes", np.uint64), ("ids", np.int64), ("starts", np.int32)))
     order, _, later = _later(hashes, ids, starts)
@@ -104,21 +149,21 @@ def _resolve(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist(), strict=True):
-            words = (text or "").encode().split()  # splits at ASCII white space
-            kept = words
-            if repeats:
-                starts = np.frombuffer(b"".join(repeats), np.int32)
-                edges = np.zeros(len(words) + WINDOW + 1, np.int64)
-                np.add.at(edges, starts[starts < len(words)], 1)
-                np.add.at(edges, starts[starts < len(words)] + WINDOW, -1)
-                kept = [words[i] for i in np.flatnonzero(edges.cumsum()[: len(words)] == 0)]
-            joined = b" ".join(kept)
-            out.append((joined.decode(), len(words), len(words) - len(kept), hashlib.sha256(joined).hexdigest()))
-        columns = list(zip(*out, strict=True)) or [()] * 4
-        kinds = [pa.string(), pa.int64(), pa.int64(), pa.string()]
-        yield pa.record_batch([batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))], names=["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
+        for rows in slices(batch, size=TEXT_BYTES):
+            out = []
+            for text, repeats in zip(rows["text"].to_pylist(), rows["repeats"].to_pylist(), strict=True):
+                words = (text or "").encode().split()  # splits at ASCII white space
+                kept = words
+                if repeats:
+                    starts = np.frombuffer(b"".join(repeats), np.int32)
+                    edges = np.zeros(len(words) + WINDOW + 1, np.int64)
+                    np.add.at(edges, starts[starts < len(words)], 1)
+                    np.add.at(edges, starts[starts < len(words)] + WINDOW, -1)
+                    kept = [words[i] for i in np.flatnonzero(edges.cumsum()[: len(words)] == 0)]
+                joined = b" ".join(kept)
+                out.append((joined.decode(), len(words), len(words) - len(kept), hashlib.sha256(joined).hexdigest()))
+            kinds = [pa.string(), pa.int64(), pa.int64(), pa.string()]
+            yield pa.record_batch([rows["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True))], names=["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -138,33 +183,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     seen, again, n_blocks = _block_index(compared.select("text"))
     shared = spark.sparkContext.broadcast((seen, again))
     groups = max(LEAST_GROUPS, n_blocks * BLOCK // GROUP_WORDS)
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "doc_id", "hashes", "ids", "starts"]
-        for batch in batches:
-            for part in slices(batch):
-                words, counts = hash_words(part["text"])
-                if not len(words):
-                    continue
-                hashes, text, place = hash_windows(words, counts, WINDOW)
-                held = _anchored(words, counts, *shared.value)[(np.cumsum(counts) - counts)[text] + place]
-                hashes, ids, place = hashes[held], part["doc_id"].to_numpy()[text[held]], place[held].astype(np.int32)
-                order, first, later = _later(hashes, ids, place)
-                doc_ids, packed = _by_document(ids[order[later]], place[order[later]])
-                none = [None] * len(doc_ids)
-                yield pa.record_batch([pa.array(c, t) for c, t in zip((none, doc_ids, none, none, packed), (pa.int64(), pa.int64(), *[pa.binary()] * 3), strict=True)], names=names)
-                order = order[first]
-                hashes, ids, place = hashes[order], ids[order], place[order]
-                # The order is by hash, so each group is one range of it.
-                group = (hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
-                cuts = np.flatnonzero(np.diff(group)) + 1
-                keys = group[np.concatenate([[0], cuts])].astype(np.int64) if len(group) else np.zeros(0, np.int64)
-                split = lambda x: pa.array([y.tobytes() for y in np.split(x, cuts)] if len(x) else [], pa.binary())
-                yield pa.record_batch([pa.array(keys), pa.nulls(len(keys), pa.int64()), split(hashes), split(ids), split(place)], names=names)
-
-    found = tables.save(compared.mapInArrow(probe, "part long, doc_id long, hashes binary, ids binary, starts binary"))
+    found = tables.save(compared.mapInArrow(lambda batches: _probe(batches, shared, groups), "part long, doc_id long, hashes binary, ids binary, starts binary"))
     across = found.where("part IS NOT NULL").groupBy("part").applyInPandas(_resolve, "doc_id long, starts binary")
     within = found.where("part IS NULL").select("doc_id", "starts")
     repeats = tables.save(across.union(within).groupBy("doc_id").agg(F.collect_list("starts").alias("repeats")))
     tables.drop(found)
+    shared.unpersist()
     return rows.join(repeats, "doc_id", "left").mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long, kept_sha256 string")

@@ -40,10 +40,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about SLICE bytes of text, or one row."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about ``size`` bytes of text, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE
+    part = np.cumsum(sizes, dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
         yield batch.slice(int(start), int(end - start))

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,17 @@ def test_repeated_passages_match_brute_force(spark):
     assert by_id(repeated_passages.remove_repeated_passages(docs(spark, *texts)), "n_words", "n_removed", "kept_sha256") == want
 
 
+def test_block_index_is_built_from_packed_rows(spark):
+    """One row for each block would cost Spark many times the memory of the blocks."""
+    n_blocks = 10_000
+    batch = pa.record_batch({"text": [" ".join(words(7, 5 * n_blocks))]})
+    rows = list(repeated_passages._blocks(iter([batch])))
+    assert sum(r.num_rows for r in rows) < n_blocks / 10 and sum(sum(r["n"].to_pylist()) for r in rows) == n_blocks
+    a, b, c = (" ".join(words(k, 5)) for k in range(3))
+    seen, again, n = repeated_passages._block_index(docs(spark, f"{a} {b}", a, f"{c} {c} {c}").repartition(3).select("text"))
+    assert (np.unpackbits(seen).sum(), np.unpackbits(again).sum(), n) == (3, 2, 6)
+
+
 @pytest.mark.parametrize("partitions", [1, 4])
 def test_equal_rows_keep_their_passages(spark, partitions):
     text = " ".join(words(4, 25))
